@@ -9,3 +9,13 @@ Streaming.
 """
 
 __version__ = "0.1.0"
+
+
+def sql_text(name: str) -> str:
+    """Text of one of the package's DuckDB SQL statements (``<name>.sql``).
+
+    They state, over the raw capture tables, what some table jobs return, and
+    are used to check those jobs independently of Spark.
+    """
+    from importlib import resources
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
