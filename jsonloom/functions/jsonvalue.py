@@ -122,6 +122,22 @@ def with_hit_document(df: DataFrame, root_col: str, doc_col: str,
     return fence(out.drop(src, src_map, "__jl_source_kind", "__jl_inner_kind", "__jl_inner_root"))
 
 
+def is_object(value: Column) -> Column:
+    """True for a JSON object.  Probing one absent field is a single key
+    lookup, unlike ``schema_of_variant``, which walks the whole value."""
+    return F.try_variant_get(value, "$", "struct<`__jl_probe`:int>").isNotNull()
+
+
+def kind_of(value: Column) -> Column:
+    """``object``, ``string``, ``null``, ``missing`` (SQL NULL) or ``other``."""
+    scalar_kind = F.schema_of_variant(value)
+    return (F.when(value.isNull(), "missing")
+             .when(is_object(value), "object")
+             .when(F.is_variant_null(value), "null")
+             .when(scalar_kind == "STRING", "string")
+             .otherwise("other"))
+
+
 def member_text(value: Column) -> Column:
     """A JSON member as text: strings as is, numbers and booleans as JSON text,
     objects and lists as compact JSON; absent or JSON null gives NULL."""

@@ -84,14 +84,7 @@ def hit_envelope(hits: DataFrame) -> DataFrame:
         df = df.withColumn(member, jv.envelope_string(F.col(HIT), member))
     df = df.withColumn("_score", jv.envelope_number(F.col(HIT), "_score"))
     src = F.try_variant_get(F.col(HIT), "$._source", "variant")
-    kind = (F.when(src.isNull(), "missing")
-             .when(F.is_variant_null(src), "null")
-             .otherwise(F.schema_of_variant(src)))
-    kind = (F.when(kind.isin("missing", "null"), kind)
-             .when(kind == "STRING", "string")
-             .when(kind.startswith("OBJECT"), "object")
-             .otherwise("other"))
-    return df.withColumn("source_kind", kind)
+    return df.withColumn("source_kind", jv.kind_of(src))
 
 
 def unwrap_source(hits: DataFrame) -> DataFrame:
