@@ -58,15 +58,20 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def parse_hits(lines: DataFrame, *, on_error: str = "fail", value: str = "value",
-               keep_bad: bool = False) -> DataFrame:
+               keep_bad: bool = False, keep_text: bool = False) -> DataFrame:
     """Parse each line into a schemaless hit (VARIANT column ``hit``).
 
     ``on_error="fail"`` raises on the first line that is not one JSON object
     (the job then writes nothing); ``"drop"`` skips such lines, or, with
     ``keep_bad=True``, keeps them with a NULL ``hit`` (for per-line counts).
+    The raw text column is dropped once parsed unless ``keep_text``: later
+    steps pass whole rows through generators, where unused columns are not
+    pruned, and the raw line is the widest column.
     """
     _check_mode(on_error)
     df = classify_lines(lines, value)
+    if not keep_text:
+        df = df.drop(value)
     good = F.col(LINE_KIND) == jv.OBJECT
     if on_error == "fail":
         df = df.withColumn(LINE_KIND, F.when(good, F.col(LINE_KIND))

@@ -27,7 +27,7 @@ def quarantine_bad_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def line_outcomes(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``outcome``: a bad-line reason, ``no_document`` or ``document``."""
-    df = classify_lines(lines, value)
+    df = classify_lines(lines, value).drop(value)
     df = with_hit_document(df, HIT, "__jl_doc")
     outcome = (F.when(F.col(LINE_KIND) != jv.OBJECT, F.col(LINE_KIND))
                 .when(F.col("__jl_doc").isNull(), "no_document")
@@ -47,7 +47,7 @@ def validate_export(lines: DataFrame, value: str = "value", by: str = "path") ->
     def count_of(name: str):
         return F.count(F.when(o == name, True))
 
-    return (line_outcomes(lines, value).groupBy(by)
+    return (line_outcomes(lines.select(by, value), value).groupBy(by)
             .agg(F.count(F.lit(1)).alias("lines"),
                  count_of(jv.BLANK).alias("blank_lines"),
                  count_of(jv.NOT_JSON).alias("not_json_lines"),
