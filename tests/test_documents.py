@@ -74,5 +74,5 @@ def test_pack_batches(spark, capture):
         g = got[k]
         assert (g.first_line_no, g.line_count, g.record_count) == w[2:5]
         assert g.payload.endswith("\n") or g.payload == ""
-        assert [compare.json_norm(x) for x in g.payload.splitlines()] == \
-               [compare.json_norm(x) for x in w[5].splitlines()]
+        assert [compare.json_norm(x) for x in g.payload.split("\n")[:-1]] == \
+               [compare.json_norm(x) for x in w[5].split("\n")[:-1]]
