@@ -1,7 +1,8 @@
 """Export files to bounded, labelled bulk loads with a verdict per batch.
 
     lines -> enrich -> batches of ``batch_size`` input lines per file
-          -> one labelled HTTP load per non-empty batch (executors)
+          -> shuffle by batch, sort by line -> one labelled HTTP load per
+             non-empty batch, assembled while streaming (executors)
           -> outcome table, written once -> verdicts -> raise if any failed
 
 Batches count input lines, bad ones included, never span files and keep
@@ -37,9 +38,9 @@ def load_lines(lines: DataFrame, target: stream_load.StreamLoadTarget, report_pa
                batch_size: int = batches.DEFAULT_BATCH_SIZE, transport=None,
                raise_on_failure: bool = True) -> DataFrame:
     """Pack, send and judge; returns the batch report (read from storage)."""
-    packed = batches.pack_batches(lines, now=now, on_error=on_error, batch_size=batch_size)
-    outcomes = stream_load.load_batches(packed, target, report_path, run_id=run_id,
-                                        label_prefix=label_prefix, transport=transport)
+    rows = batches.line_payloads(lines, now=now, on_error=on_error, batch_size=batch_size)
+    outcomes = stream_load.load_lines_by_batch(rows, target, report_path, run_id=run_id,
+                                               label_prefix=label_prefix, transport=transport)
     report = batch_report(outcomes)
     if raise_on_failure:
         loads.raise_if_not_loaded(report)

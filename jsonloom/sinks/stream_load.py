@@ -133,17 +133,98 @@ def send(target: StreamLoadTarget, label: str, payload: bytes,
     return None, None, "too many redirects"
 
 
-def _marker_fs(marker_dir: str):
-    from pyarrow import fs as pafs
-    filesystem, root = pafs.FileSystem.from_uri(marker_dir if "://" in marker_dir else "file://" + os.path.abspath(marker_dir))
-    return filesystem, root.rstrip("/")
+class _Markers:
+    """Outcomes already recorded for labels of this load (one small file each)."""
+
+    def __init__(self, marker_dir: str):
+        from pyarrow import fs as pafs
+        self._file = pafs.FileType.File
+        uri = marker_dir if "://" in marker_dir else "file://" + os.path.abspath(marker_dir)
+        self.fs, root = pafs.FileSystem.from_uri(uri)
+        self.root = root.rstrip("/")
+        self.fs.create_dir(self.root, recursive=True)
+
+    def get(self, label: str):
+        path = f"{self.root}/{label}.json"
+        if self.fs.get_file_info(path).type != self._file:
+            return None
+        with self.fs.open_input_stream(path) as fh:
+            return json.loads(fh.read().decode("utf-8"))
+
+    def put(self, label: str, result: dict) -> None:
+        with self.fs.open_output_stream(f"{self.root}/{label}.json") as fh:
+            fh.write(json.dumps(result).encode("utf-8"))
+
+
+def _send_once(target, transport, markers: _Markers, label: str, payload: bytes) -> dict:
+    prev = markers.get(label)
+    if prev is not None:
+        return prev
+    status, body, error = send(target, label, payload, transport)
+    result = {"http_status": status, "body": body, "error": error}
+    markers.put(label, result)
+    return result
+
+
+def _streaming_sender(target: StreamLoadTarget, transport: Transport | None, marker_dir: str,
+                      run_id: str, label_prefix: str):
+    """Consume lines sorted by (path, batch_no, line_no); emit one outcome per batch."""
+    def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        markers = _Markers(marker_dir)
+        tr = transport or http_transport
+        key, lines, docs, out = None, 0, [], []
+
+        def flush():
+            label = labels.batch_label_text(label_prefix, run_id, key[0], key[1])
+            row = dict(path=key[0], batch_no=int(key[1]), line_count=lines, record_count=len(docs), label=label)
+            if not docs:
+                return {**row, "sent": False, "http_status": None, "body": None, "error": None}
+            payload = "".join(d + "\n" for d in docs).encode("utf-8")
+            return {**row, "sent": True, **_send_once(target, tr, markers, label, payload)}
+
+        for pdf in chunks:
+            for path, batch_no, doc in zip(pdf["path"], pdf["batch_no"], pdf["json"]):
+                if key != (path, batch_no):
+                    if key is not None:
+                        out.append(flush())
+                    key, lines, docs = (path, batch_no), 0, []
+                lines += 1
+                if doc is not None and doc == doc:
+                    docs.append(doc)
+            if out:
+                yield pd.DataFrame(out, columns=OUTCOME_SCHEMA.fieldNames()).astype({"http_status": "Int32"})
+                out = []
+        if key is not None:
+            yield pd.DataFrame([flush()], columns=OUTCOME_SCHEMA.fieldNames()).astype({"http_status": "Int32"})
+    return run
+
+
+def load_lines_by_batch(line_rows: DataFrame, target: StreamLoadTarget, report_path: str, *,
+                        run_id: str, label_prefix: str = "jsonloom",
+                        transport: Transport | None = None) -> DataFrame:
+    """Send batches straight from per-line rows, without building payload rows.
+
+    ``line_rows`` has one row per input line: ``path``, ``batch_no``,
+    ``line_no`` and ``json`` (the enriched document, NULL when the line has
+    none).  Lines are shuffled by (path, batch_no) and sorted by line within
+    each task (an external sort, which spills instead of holding a batch in
+    one row); each task then assembles and sends its batches one at a time.
+    One outcome row per batch (``sent`` false when it has no documents) is
+    written to ``report_path``, which is returned.
+    """
+    spark: SparkSession = line_rows.sparkSession
+    rows = (line_rows.select("path", "batch_no", "line_no", "json")
+            .repartition("path", "batch_no")
+            .sortWithinPartitions("path", "batch_no", "line_no"))
+    sender = _streaming_sender(target, transport, report_path.rstrip("/") + "-sent", run_id, label_prefix)
+    rows.mapInPandas(sender, OUTCOME_SCHEMA).write.mode("overwrite").parquet(report_path)
+    return spark.read.parquet(report_path)
 
 
 def _sender(target: StreamLoadTarget, transport: Transport | None, marker_dir: str):
+    """Send packed batch rows (one payload per row); emit one outcome per row."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-        filesystem, root = _marker_fs(marker_dir)
-        filesystem.create_dir(root, recursive=True)
+        markers = _Markers(marker_dir)
         tr = transport or http_transport
         for pdf in batches:
             out = []
@@ -152,20 +233,10 @@ def _sender(target: StreamLoadTarget, transport: Transport | None, marker_dir: s
                             record_count=int(row.record_count), label=row.label)
                 if row.record_count <= 0:
                     out.append({**base, "sent": False, "http_status": None, "body": None, "error": None})
-                    continue
-                marker = f"{root}/{row.label}.json"
-                if filesystem.get_file_info(marker).type == pafs.FileType.File:
-                    with filesystem.open_input_stream(marker) as fh:
-                        prev = json.loads(fh.read().decode("utf-8"))
-                    out.append({**base, "sent": True, **prev})
-                    continue
-                status, body, error = send(target, row.label, row.payload.encode("utf-8"), tr)
-                result = {"http_status": status, "body": body, "error": error}
-                with filesystem.open_output_stream(marker) as fh:
-                    fh.write(json.dumps(result).encode("utf-8"))
-                out.append({**base, "sent": True, **result})
-            frame = pd.DataFrame(out, columns=OUTCOME_SCHEMA.fieldNames())
-            yield frame.astype({"http_status": "Int32"})
+                else:
+                    result = _send_once(target, tr, markers, row.label, row.payload.encode("utf-8"))
+                    out.append({**base, "sent": True, **result})
+            yield pd.DataFrame(out, columns=OUTCOME_SCHEMA.fieldNames()).astype({"http_status": "Int32"})
     return run
 
 
