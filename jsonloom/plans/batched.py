@@ -60,6 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     cfg = session.read_settings(argv[0])
     spark = SparkSession.builder.appName("jsonloom-batched-load").getOrCreate()
+    session.apply_defaults(spark)
     target = stream_load.StreamLoadTarget(
         endpoint=cfg["stream.load.endpoint"], db=cfg["db"], table=cfg["table"], user=cfg["user"],
         password=cfg["password"],

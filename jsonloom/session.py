@@ -77,3 +77,26 @@ def redacted(settings: Mapping[str, str]) -> dict[str, str]:
     """A copy of ``settings`` that is safe to log."""
     return {k: ("***" if any(s in k.lower() for s in SECRET_KEYS) else v)
             for k, v in settings.items()}
+
+
+# Settings the jobs rely on at scale: adaptive execution re-plans joins
+# (broadcasting the small per-split and per-partition tables it can prove
+# small), splits skewed join partitions and merges small shuffle partitions.
+LARGE_INPUT_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = LARGE_INPUT_DEFAULTS) -> dict[str, str]:
+    """Set each default that the session does not already set; returns what was set."""
+    launched_with = dict(spark.sparkContext.getConf().getAll())
+    applied = {}
+    for key, value in defaults.items():
+        if key not in launched_with:
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
