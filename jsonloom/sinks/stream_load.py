@@ -26,6 +26,7 @@ import base64
 import http.client
 import json
 import os
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
@@ -199,6 +200,15 @@ def _streaming_sender(target: StreamLoadTarget, transport: Transport | None, mar
     return run
 
 
+def _ship_to_workers() -> None:
+    """Send the sender's code with the task, so Python workers need not have
+    this package installed (it still may be; then nothing changes)."""
+    from pyspark import cloudpickle
+    from jsonloom import session as _session
+    for module in (sys.modules[__name__], labels, _session):
+        cloudpickle.register_pickle_by_value(module)
+
+
 def load_lines_by_batch(line_rows: DataFrame, target: StreamLoadTarget, report_path: str, *,
                         run_id: str, label_prefix: str = "jsonloom",
                         transport: Transport | None = None) -> DataFrame:
@@ -216,6 +226,7 @@ def load_lines_by_batch(line_rows: DataFrame, target: StreamLoadTarget, report_p
     rows = (line_rows.select("path", "batch_no", "line_no", "json")
             .repartition("path", "batch_no")
             .sortWithinPartitions("path", "batch_no", "line_no"))
+    _ship_to_workers()
     sender = _streaming_sender(target, transport, report_path.rstrip("/") + "-sent", run_id, label_prefix)
     rows.mapInPandas(sender, OUTCOME_SCHEMA).write.mode("overwrite").parquet(report_path)
     return spark.read.parquet(report_path)
@@ -253,6 +264,7 @@ def load_batches(packed: DataFrame, target: StreamLoadTarget, report_path: str,
     spark: SparkSession = packed.sparkSession
     rows = packed.select("path", "batch_no", "line_count", "record_count", "payload",
                          labels.batch_label(label_prefix, run_id, F.col("path"), F.col("batch_no")).alias("label"))
+    _ship_to_workers()
     sender = _sender(target, transport, report_path.rstrip("/") + "-sent")
     outcomes = rows.mapInPandas(sender, OUTCOME_SCHEMA)
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
