@@ -38,15 +38,37 @@ class CopyResult:
     next_offsets: dict[int, int]
 
 
-def read_store(spark: SparkSession, store: str, topic: str) -> list[tuple[str, int, int]]:
-    """Stored next offsets of ``topic`` (one row per partition)."""
+def _versions(spark: SparkSession, store: str) -> DataFrame | None:
     try:
-        rows = spark.read.schema(STORE_SCHEMA).parquet(store).where(F.col("topic") == topic).collect()
+        return spark.read.parquet(store)
     except AnalysisException:
+        return None
+
+
+def read_store(spark: SparkSession, store: str, topic: str) -> list[tuple[str, int, int]]:
+    """Stored next offsets of ``topic`` (one row per partition), from the
+    newest version of the store.  Versions are only ever added, never
+    rewritten, so an interrupted run leaves the previous version intact."""
+    df = _versions(spark, store)
+    if df is None:
         return []
+    df = df.where(F.col("topic") == topic)
+    newest = df.agg(F.max("version")).first()[0]
+    if newest is None:
+        return []
+    rows = df.where(F.col("version") == newest).collect()
     return [(r.topic, r.partition, r.next_offset) for r in rows]
 
 
+def _write_store(spark: SparkSession, store: str, topic: str, offsets_by_partition: dict[int, int]) -> None:
+    df = _versions(spark, store)
+    newest = df.agg(F.max("version")).first()[0] if df is not None else None
+    version = 0 if newest is None else int(newest) + 1
+    rows = [(topic, p, o) for p, o in sorted(offsets_by_partition.items())]
+    (spark.createDataFrame(rows, STORE_SCHEMA).withColumn("version", F.lit(version))
+     .coalesce(1).write.mode("append").partitionBy("version").parquet(store))
+
+
 def copy_topic(spark: SparkSession, source: DataFrame, topic: str, target_topic: str, store: str, *,
                max_records: int = 10_000, target_path: str | None = None,
                bootstrap_servers: str | None = None) -> CopyResult:
@@ -64,6 +86,5 @@ def copy_topic(spark: SparkSession, source: DataFrame, topic: str, target_topic:
     copied = topic_sink.write_topic(batch, target_topic, bootstrap_servers=bootstrap_servers, path=target_path)
     merged = {p: o for _, p, o in stored}
     merged.update({p: last + 1 for _, p, last in cut})
-    (spark.createDataFrame([(topic, p, o) for p, o in sorted(merged.items())], STORE_SCHEMA)
-     .coalesce(1).write.mode("overwrite").parquet(store))
+    _write_store(spark, store, topic, merged)
     return CopyResult(copied, merged)

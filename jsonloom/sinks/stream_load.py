@@ -211,7 +211,7 @@ def _ship_to_workers() -> None:
 
 def load_lines_by_batch(line_rows: DataFrame, target: StreamLoadTarget, report_path: str, *,
                         run_id: str, label_prefix: str = "jsonloom",
-                        transport: Transport | None = None) -> DataFrame:
+                        transport: Transport | None = None, markers: str | None = None) -> DataFrame:
     """Send batches straight from per-line rows, without building payload rows.
 
     ``line_rows`` has one row per input line: ``path``, ``batch_no``,
@@ -220,15 +220,17 @@ def load_lines_by_batch(line_rows: DataFrame, target: StreamLoadTarget, report_p
     each task (an external sort, which spills instead of holding a batch in
     one row); each task then assembles and sends its batches one at a time.
     One outcome row per batch (``sent`` false when it has no documents) is
-    written to ``report_path``, which is returned.
+    written to ``report_path`` (a new path; an existing one raises), and the
+    written table is returned.
     """
     spark: SparkSession = line_rows.sparkSession
     rows = (line_rows.select("path", "batch_no", "line_no", "json")
             .repartition("path", "batch_no")
             .sortWithinPartitions("path", "batch_no", "line_no"))
     _ship_to_workers()
-    sender = _streaming_sender(target, transport, report_path.rstrip("/") + "-sent", run_id, label_prefix)
-    rows.mapInPandas(sender, OUTCOME_SCHEMA).write.mode("overwrite").parquet(report_path)
+    sender = _streaming_sender(target, transport, markers or report_path.rstrip("/") + "-sent",
+                               run_id, label_prefix)
+    rows.mapInPandas(sender, OUTCOME_SCHEMA).write.parquet(report_path)
     return spark.read.parquet(report_path)
 
 
@@ -253,7 +255,7 @@ def _sender(target: StreamLoadTarget, transport: Transport | None, marker_dir: s
 
 def load_batches(packed: DataFrame, target: StreamLoadTarget, report_path: str, *,
                  run_id: str, label_prefix: str = "jsonloom",
-                 transport: Transport | None = None) -> DataFrame:
+                 transport: Transport | None = None, markers: str | None = None) -> DataFrame:
     """Send every non-empty packed batch and write one outcome row per batch
     (``sent`` is false for batches without documents) to ``report_path``.
 
@@ -265,14 +267,14 @@ def load_batches(packed: DataFrame, target: StreamLoadTarget, report_path: str,
     rows = packed.select("path", "batch_no", "line_count", "record_count", "payload",
                          labels.batch_label(label_prefix, run_id, F.col("path"), F.col("batch_no")).alias("label"))
     _ship_to_workers()
-    sender = _sender(target, transport, report_path.rstrip("/") + "-sent")
+    sender = _sender(target, transport, markers or report_path.rstrip("/") + "-sent")
     outcomes = rows.mapInPandas(sender, OUTCOME_SCHEMA)
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(key, None)
     # Payloads are large (a batch of documents each); hand them to Python one at a time.
     spark.conf.set(key, "1")
     try:
-        outcomes.write.mode("overwrite").parquet(report_path)
+        outcomes.write.parquet(report_path)
     finally:
         if before is None:
             spark.conf.unset(key)

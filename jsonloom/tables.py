@@ -103,7 +103,7 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bad lines with their reason, written to a quarantine folder and read back."""
     bad = quality.quarantine_bad_lines(hit_lines(spark, tables_dir))
     target = session.scratch_path(spark, "quarantine")
-    bad.select("path", "line_no", "value", "reason").write.mode("overwrite").parquet(target)
+    bad.select("path", "line_no", "value", "reason").write.parquet(target)
     return spark.read.parquet(target)
 
 
