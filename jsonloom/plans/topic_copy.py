@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from jsonloom import session
 from jsonloom.operators import offsets
 from jsonloom.sinks import topics as topic_sink
 
@@ -39,6 +40,8 @@ class CopyResult:
 
 
 def _versions(spark: SparkSession, store: str) -> DataFrame | None:
+    if not session.path_exists(spark, store):
+        return None
     try:
         return spark.read.parquet(store)
     except AnalysisException:

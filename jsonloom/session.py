@@ -100,3 +100,10 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = LARGE_INPU
             spark.conf.set(key, value)
             applied[key] = value
     return applied
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can read."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
