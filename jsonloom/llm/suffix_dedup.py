@@ -11,7 +11,8 @@ sorting every suffix of the corpus:
    comparing them by prefix hashes and binary search. Neighbours that agree
    over ``length`` bytes are repeats, and their bytes are compared as well.
 3. A gram with more than ``group`` runs is dealt over many tasks. Each sorts its
-   share, then sends one digest per distinct window to meet those of the others.
+   share, then sends one digest per distinct window to meet those of the others,
+   packed by digest range.
 
 Null texts count as empty; texts under ``length`` bytes are never cut. Repeated
 rows are repeats of each other. An empty table gives an empty result.
@@ -19,7 +20,6 @@ rows are repeats of each other. An empty table gives an empty result.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +34,8 @@ from jsonloom.llm.texthash import BYTE_VALUES, SpanHash, joined, slices
 GRAM = 32
 PLACE = np.uint64((1 << 31) - 1)  # low bits that hold a gram's position, so that the first of equal grams is the smallest
 SORT_BYTES = 4 << 20
+BUCKET_WINDOWS = 2_000_000
+WINDOW = np.dtype([("digest", "u8"), ("check", "u8"), ("row", "i8"), ("alt", "i4"), ("start", "i4")])
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -109,7 +111,7 @@ def confirmed(raw: bytes, data: np.ndarray, a: np.ndarray, b: np.ndarray, length
     return equal
 
 
-def repeats_among(rows: list[tuple], length: int) -> Iterator[tuple]:
+def repeats_among(rows: list[tuple], length: int, buckets: int) -> Iterator[tuple]:
     """Repeated spans among the runs of whole grams, and digests of windows of shared-out grams."""
     texts: dict[tuple, list[int]] = {}
     for i, r in enumerate(rows):
@@ -149,20 +151,36 @@ def repeats_among(rows: list[tuple], length: int) -> Iterator[tuple]:
     if shared.any():
         again = np.zeros(len(data), bool)
         again[a[equal]] = True
-        for s, k in zip(starts.tolist(), run.tolist()):
-            if shared[k] and not again[s]:
-                r, at = rows[one[k]], s - int(begin[k])
-                yield r[2], r[3], r[4] + at, r[4] + at + length, hashlib.blake2b(raw[s:s + length], digest_size=16).digest()
+        open_ = np.flatnonzero(shared[run] & ~again[starts])
+        at, k = starts[open_], run[open_]
+        found = np.empty(len(at), WINDOW)
+        found["digest"], found["check"] = suffixes.whole[at], SpanHash(BYTE_VALUES[255 - data])(at, at + length)
+        for name, column in (("row", 2), ("alt", 3), ("start", 4)):
+            found[name] = np.array([rows[i][column] for i in one])[k]
+        found["start"] += at - begin[k]
+        bucket = (found["digest"] >> np.uint64(32)) % np.uint64(buckets)
+        for b in np.unique(bucket).tolist():
+            yield None, None, None, None, (b, found[bucket == b].tobytes())
+
+
+def meet(length: int):
+    """Windows of shared-out grams that more than one share has sent."""
+    def run(table: pa.Table) -> pa.Table:
+        found = np.frombuffer(b"".join(table.column("windows").to_pylist()), WINDOW)
+        _, at, n = np.unique(found[["digest", "check"]], return_inverse=True, return_counts=True)
+        met = found[n[at] > 1]
+        return pa.table({"_row": met["row"], "_alt": met["alt"], "start": met["start"], "stop": met["start"] + np.int32(length)})
+    return run
 
 
-def sort_runs(length: int):
+def sort_runs(length: int, buckets: int):
     """Find repeats among runs that arrive sorted by gram and share."""
     def batch_of(found: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-        rows = list(found)
+        rows = [(*r[:4], *(r[4] or (None, None))) for r in found]
         if rows:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(v, t) for v, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()))],
-                ["_row", "_alt", "start", "stop", "digest"])
+                [pa.array(v, t) for v, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.binary()))],
+                ["_row", "_alt", "start", "stop", "bucket", "windows"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
@@ -170,12 +188,12 @@ def sort_runs(length: int):
         for batch in batches:
             for r in zip(*(c.to_pylist() for c in batch.columns)):
                 if size >= SORT_BYTES and r[:2] != rows[-1][:2]:
-                    yield from batch_of(repeats_among(rows, length))
+                    yield from batch_of(repeats_among(rows, length, buckets))
                     rows, size = [], 0
                 rows.append(r)
                 size += len(r[5])
         if rows:
-            yield from batch_of(repeats_among(rows, length))
+            yield from batch_of(repeats_among(rows, length, buckets))
     return run
 
 
@@ -211,17 +229,18 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str =
     rows = keyed(df, id_column, text_column)
     texts = rows.select("_row", "_alt", F.col(text_column).alias("text"))
     runs = stored(texts.mapInArrow(window_runs(length), "_row long, _alt int, gram long, start int, stop int, places int"), "window-runs")
-    often = runs.groupBy("gram").agg(F.sum("places").alias("n")).where("n > 1")
+    often = stored(runs.groupBy("gram").agg(F.sum("places").alias("n")).where("n > 1"), "repeated-grams")
+    shared = often.where(F.col("n") > group).agg(F.sum("n")).first()[0] or 0
+    buckets = 1 + shared * length // BUCKET_WINDOWS
     wanted = (runs.join(often, "gram").groupBy("_row", "_alt")
               .agg(F.collect_set(F.struct("gram", "n", "start", "stop")).alias("runs")))
     found = stored(
         texts.join(wanted, ["_row", "_alt"])
         .mapInArrow(run_texts(length, group), "gram long, share long, _row long, _alt int, start int, bytes binary")
         .repartition("gram", "share").sortWithinPartitions("gram", "share")
-        .mapInArrow(sort_runs(length), "_row long, _alt int, start int, stop int, digest binary"), "repeats")
-    loose = found.where("digest is not null")
-    met = loose.join(loose.groupBy("digest").count().where("count > 1"), "digest", "left_semi")
-    spans = (found.where("digest is null").union(met.select(found.columns)).groupBy("_row", "_alt")
+        .mapInArrow(sort_runs(length, buckets), "_row long, _alt int, start int, stop int, bucket int, windows binary"), "repeats")
+    met = found.where("bucket is not null").groupBy("bucket").applyInArrow(meet(length), "_row long, _alt int, start int, stop int")
+    spans = (found.where("bucket is null").select("_row", "_alt", "start", "stop").union(met).groupBy("_row", "_alt")
              .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     return with_columns(
         rows.withColumn("_text", F.col(text_column)).join(spans, ["_row", "_alt"], "left"), cut_out,
