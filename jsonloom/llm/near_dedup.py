@@ -9,9 +9,10 @@ leave out one of its minima, and the pair meets under one of them.
 
 Documents with equal sets form one class, compared once. Pairs within a key are
 not listed: first each class is compared with the smallest class of its keys,
-then with its nearest classes that are still in other groups, and last with all
-remaining ones in other groups that the index allows. Every link is confirmed
-on the full sets of shingles.
+then with its nearest class that is still in another group, and last with all
+remaining ones in other groups that the index allows. A parity sketch rules
+pairs out before that: equal shingles cancel in it, so it never shows more
+differences than two sets have. Every link is confirmed on the full sets.
 
 Null, empty and blank texts have no shingles and are linked with nothing. A
 text shorter than a shingle counts as one shingle. Null ids are left out, since
@@ -34,7 +35,19 @@ from jsonloom.llm.texthash import BYTE_VALUES, SpanHash, joined, lowered, mix, s
 MINIMA, DISTANCE, CHUNK = 40, 19, 4
 FACTORS = (mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 BLOCK = 2048
-NEAREST_ROUNDS = 2
+NEAREST_ROUNDS = 1
+PARITY_BITS = 2048
+
+
+def parities(flat: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """For each set, whether an odd number of its shingles falls on each bit."""
+    out, ends = [], np.cumsum(sizes)
+    for at in range(0, len(sizes), 256):
+        part = sizes[at:at + 256]
+        bits = (flat[ends[at] - sizes[at]:ends[at + len(part) - 1]] % np.uint64(PARITY_BITS)).astype(np.int64)
+        odd = np.bincount(np.repeat(np.arange(len(part)), part) * PARITY_BITS + bits, minlength=len(part) * PARITY_BITS) & 1
+        out += [row.tobytes() for row in np.packbits(odd.astype(np.uint8).reshape(len(part), PARITY_BITS), axis=1)]
+    return out
 
 
 def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
@@ -59,18 +72,21 @@ def signatures(size: int):
             full = np.flatnonzero(sizes)
             minima = np.zeros((len(sets), MINIMA), np.uint16)
             marks = np.zeros((2, len(sets)), np.uint64)
+            parity = [b""] * len(sets)
             if len(full):
                 flat = np.concatenate([sets[i] for i in full])
                 at = np.r_[0, np.cumsum(sizes[full])[:-1]]
                 marks[0, full] = np.add.reduceat(mix(flat), at)
                 marks[1, full] = np.add.reduceat(mix(flat ^ BYTE_VALUES[0]), at)
+                for i, sketch in zip(full.tolist(), parities(flat, sizes[full])):
+                    parity[i] = sketch
                 short = (flat >> np.uint64(32)).astype(np.uint32)
                 for k, factor in enumerate(FACTORS):
                     minima[full, k] = np.minimum.reduceat(short * factor, at).astype(np.uint16)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes.astype(np.int64)), pa.array(marks[0].view(np.int64)),
-                 pa.array(marks[1].view(np.int64)), pa.array([m.tobytes() for m in minima], pa.binary())],
-                ["id", "n", "mark", "mark2", "signature"])
+                 pa.array(marks[1].view(np.int64)), pa.array([m.tobytes() for m in minima], pa.binary()),
+                 pa.array(parity, pa.binary())], ["id", "n", "mark", "mark2", "signature", "parity"])
     return run
 
 
@@ -87,19 +103,22 @@ def index_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(mix(key).view(np.int64)), batch.column("id")], ["key", "id"])
 
 
-def pairs_apart(nearest: bool):
-    """Pairs of classes under one key whose signatures are close but whose groups differ.
+def pairs_apart(nearest: bool, percent: int):
+    """Pairs of classes under one key that can be similar enough but whose groups differ.
 
     ``nearest`` keeps one partner of each class. Rows arrive sorted by key and block.
     """
     def close(rows: list[tuple]) -> list[tuple]:
-        _, low, high, _, ids, sizes, groups, minima = (np.array(x) if i != 7 else x for i, x in enumerate(zip(*rows)))
+        *columns, minima, parity = zip(*rows)
+        _, low, high, block, ids, sizes, groups = map(np.array, columns)
         minima = np.frombuffer(b"".join(minima), np.uint16).reshape(-1, MINIMA)
-        block = np.array([r[3] for r in rows])
+        parity = np.frombuffer(b"".join(parity), np.uint64).reshape(len(ids), -1)
         out = []
         for i in range(len(ids)):
             j = np.flatnonzero((groups != groups[i]) & (ids < ids[i] if low[0] == high[0] else block != block[i])
-                               & (np.minimum(sizes, sizes[i]) * 5 >= np.maximum(sizes, sizes[i]) * 4))
+                               & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
+            differ = np.bitwise_count(parity[j] ^ parity[i]).sum(axis=1, dtype=np.int64)
+            j = j[(100 + percent) * differ <= (100 - percent) * (sizes[j] + sizes[i])]
             apart = (minima[j] != minima[i]).sum(axis=1)
             j, apart = j[apart <= DISTANCE], apart[apart <= DISTANCE]
             if nearest and len(j):
@@ -170,9 +189,10 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str =
     per cent similarity reach; ``kept`` marks the row that has it.
     """
     texts = df.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    signed = stored(texts.mapInArrow(signatures(shingle), "id long, n long, mark long, mark2 long, signature binary"), "signatures")
+    signed = stored(texts.mapInArrow(signatures(shingle), "id long, n long, mark long, mark2 long, signature binary, parity binary"), "signatures")
     classes = stored(signed.where("n > 0").groupBy("n", "mark", "mark2")
-                     .agg(F.min("id").alias("id"), F.first("signature").alias("signature")), "classes")
+                     .agg(F.min("id").alias("id"), F.first("signature").alias("signature"),
+                          F.first("parity").alias("parity")), "classes")
     keys = classes.select("id", "signature").mapInArrow(index_keys, "key long, id long")
     met = stored(keys.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
                  .join(keys, "key").select("key", "first", "id", "n"), "met")
@@ -184,15 +204,15 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str =
         groups = stored(components(links), "groups")
         nearest = turn < NEAREST_ROUNDS
         sides = (met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-                 .join(classes.select("id", F.col("n").alias("size"), "signature"), "id"))
+                 .join(classes.select("id", F.col("n").alias("size"), "signature", "parity"), "id"))
         mixed = sides.groupBy("key").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
         blocks = F.ceil(F.col("n") / BLOCK).cast("int")
         dealt = (sides.join(mixed, "key").withColumn("block", F.pmod(F.hash("id"), blocks))
                  .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
                  .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                         "block", "id", "size", "component", "signature"))
+                         "block", "id", "size", "component", "signature", "parity"))
         pairs = (dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-                 .mapInArrow(pairs_apart(nearest), "a long, b long, apart long"))
+                 .mapInArrow(pairs_apart(nearest, percent), "a long, b long, apart long"))
         if nearest:
             pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
         pairs = stored(pairs.select("a", "b").distinct(), "pairs")
