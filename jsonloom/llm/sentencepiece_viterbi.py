@@ -4,8 +4,8 @@ The ids are those of the segmentation with the highest sum of piece scores, as
 stored in the model file; ties go to the longer last piece. A character that no
 piece covers becomes its UTF-8 bytes. The search keeps back pointers only since
 the last boundary that all surviving paths share, and commits the ids before it.
-No piece spans the start of a word, so paths always meet there and the ids of a
-frequent word are looked up instead of searched again.
+No piece spans the start of a word, so paths always meet there; the distinct
+words of many texts are therefore searched together, and remembered by hash.
 
 Null texts give nulls; the empty text gives no ids. Decoding gives the text
 back exactly, except that U+2581, the model's mark for a space, becomes a space.
@@ -15,8 +15,7 @@ Columns ``ids`` and ``decoded`` of the input are replaced.
 from __future__ import annotations
 
 import os
-import re
-from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from jsonloom.llm.frames import with_columns
-from jsonloom.llm.texthash import slices
+from jsonloom.llm.texthash import BYTE_VALUES, SpanHash, mix, slices
 
 SPACE = "▁"
-REMEMBERED = 300_000
+SHORT = 24
+REMEMBERED = 500_000
+FILTER = 1 << 21
 UNKNOWN_PENALTY = 10.0
 
 
@@ -50,12 +51,18 @@ class Pieces:
             self.spelled[i] = bytes([b])
         for p, (_, i) in self.found.items():
             self.spelled[i] = p.replace(SPACE, " ").encode()
-        whole_words = not any(SPACE in p.lstrip(SPACE) for p in self.found)
-        lines_apart = not any("\n" in p for p in self.found)
-        self.parts = re.compile(
-            rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if whole_words and lines_apart
-            else rf"{SPACE}*[^{SPACE}]+|{SPACE}+" if whole_words else r"(?s).+").findall
-        self.seen: dict[str, tuple[int, ...]] = {}
+        self.apart = not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.found)
+        self.sizes = np.array([len(b) for b in self.spelled])
+        self.letters = np.frombuffer(b"".join(self.spelled), np.uint8)
+        self.first = np.cumsum(self.sizes) - self.sizes
+        pieces = list(self.found)
+        names, starts, stops = spelled_out(pieces)
+        names = names(starts, stops)
+        order = np.argsort(names)
+        self.names, self.ranked = names[order], np.array([self.found[p] for p in pieces])[order]
+        self.seen: dict[int, tuple[int, ...]] = {}
+        self.maybe = np.zeros(FILTER, bool)
+        self.maybe[names % np.uint64(FILTER)] = True
 
     def spell(self, char: str) -> tuple[int, ...]:
         return tuple(self.bytes[b] for b in char.encode()) if self.bytes else (self.unknown,)
@@ -97,24 +104,90 @@ class Pieces:
                     base, back = shared, {k: v for k, v in back.items() if k > shared}
         return tuple(ids)
 
-    def encode(self, text: str) -> array:
-        """Ids of a whole text."""
-        ids, seen = array("i"), self.seen
-        if text:
-            for part in self.parts(SPACE + text.replace(" ", SPACE)):
-                known = seen.get(part)
-                if known is None:
-                    known = self.search(part)
-                    if len(seen) >= REMEMBERED:
-                        seen.clear()
-                    if len(part) <= 64:
-                        seen[part] = known
-                ids.extend(known)
-        return ids
-
-    def decode(self, ids) -> str:
-        """The text of ``ids``."""
-        return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def search_words(self, words: list[str]) -> list[tuple[int, ...]]:
+        """The same search for many words, one position of all short ones at a time."""
+        found: list = [None] * len(words)
+        short = sorted((i for i, w in enumerate(words) if len(w) <= SHORT), key=lambda i: -len(words[i]))
+        names, starts, stops = spelled_out([words[i] for i in short])
+        sizes = stops - starts
+        score = np.full((len(short), SHORT + 1), -np.inf)
+        score[:, 0] = 0
+        back, piece = np.zeros(score.shape, np.int8), np.full(score.shape, -1, np.int32)
+        for i in range(int(sizes.max(initial=0))):
+            for n in range(1, min(self.longest, int(sizes[0]) - i) + 1):
+                long = int(np.searchsorted(-sizes, -(i + n), side="right"))
+                name = names(starts[:long] + i, starts[:long] + i + n)
+                row = np.flatnonzero(self.maybe[name % np.uint64(FILTER)])
+                at = np.minimum(np.searchsorted(self.names, name[row]), len(self.names) - 1)
+                hit = self.names[at] == name[row]
+                row, at = row[hit], at[hit]
+                total = score[row, i] + self.ranked[at, 0]
+                better = total > score[row, i + n]
+                row, at = row[better], at[better]
+                score[row, i + n], back[row, i + n], piece[row, i + n] = total[better], i, self.ranked[at, 1]
+        ends, rows = sizes.copy(), np.arange(len(short))
+        known, path = score[rows, sizes] > -np.inf, []
+        while ends.any():
+            path.append(np.where(ends > 0, piece[rows, ends], -1))
+            ends = np.where(ends > 0, back[rows, ends], 0)
+        steps = np.array(path[::-1]).T.tolist() if path else []
+        for i, ids, sure in zip(short, steps, known.tolist()):
+            if sure:
+                found[i] = tuple(x for x in ids if x >= 0)
+        return [self.search(w) if f is None else f for w, f in zip(words, found)]
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and the number of ids of each.
+
+        Where no piece spans the start of a word or a line break, equal words
+        are searched once.
+        """
+        raw = [b" " + t.encode() if t else b"" for t in texts]
+        data = np.frombuffer(b"".join(raw), np.uint8)
+        if not len(data):
+            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
+        ends = np.cumsum([len(t) for t in raw])
+        start = np.zeros(len(data) + 1, bool)
+        start[np.r_[0, ends]] = True
+        if self.apart:
+            space, line = data == 32, data == 10
+            start[:-1] |= line
+            start[1:-1] |= line[:-1] | (space[1:] & ~space[:-1])
+        cuts = np.flatnonzero(start)
+        names, at, word = np.unique(SpanHash(BYTE_VALUES[data])(cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
+        if len(self.seen) > REMEMBERED:
+            self.seen.clear()
+        found = list(map(self.seen.get, names.tolist()))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        spans = zip(cuts[at[new]].tolist(), cuts[at[new] + 1].tolist())
+        for i, ids in zip(new, self.search_words([data[a:b].tobytes().decode().replace(" ", SPACE) for a, b in spans])):
+            found[i] = ids
+            if len(ids) <= SHORT:
+                self.seen[int(names[i])] = ids
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        flat = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
+        total = np.r_[0, np.cumsum(sizes[word])]
+        return ragged(flat, (np.cumsum(sizes) - sizes)[word], sizes[word]), np.diff(total[np.searchsorted(cuts, np.r_[0, ends])])
+
+    def decode(self, ids: np.ndarray, sizes: np.ndarray) -> list[str]:
+        """The texts of the ids that ``encode`` gives."""
+        lengths = self.sizes[ids]
+        raw = ragged(self.letters, self.first[ids], lengths).tobytes()
+        ends = np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(sizes)]].tolist()
+        return [raw[a:b].decode("utf-8", "replace")[1:] for a, b in zip(ends, ends[1:])]
+
+
+def spelled_out(words: list[str]) -> tuple[SpanHash, np.ndarray, np.ndarray]:
+    """Hashes over the characters of all words, and where each word starts and stops."""
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    stops = np.cumsum([len(w) for w in words], dtype=np.int64)
+    return SpanHash(mix(letters + np.uint64(1))), stops - np.array([len(w) for w in words], np.int64), stops
+
+
+def ragged(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``starts``, one after another."""
+    ends = np.cumsum(sizes)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
 
 
 def read_model(path: str | None = None) -> Pieces:
@@ -126,25 +199,20 @@ def read_model(path: str | None = None) -> Pieces:
 def encode(df: DataFrame, pieces: Pieces, text_column: str = "text") -> DataFrame:
     """``df`` with the ``ids`` of each text."""
     def make(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        texts = [None if t is None else pieces.encode(t) for t in batch.column(text_column).to_pylist()]
-        ends = np.cumsum([0] + [len(t or ()) for t in texts]).astype(np.int32)
-        flat = array("i")
-        for t in texts:
-            flat.extend(t or ())
-        empty = pa.array([t is None for t in texts] + [False])
-        offsets = pa.array(ends, mask=empty.to_numpy(zero_copy_only=False))
-        return {"ids": pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(flat, np.int32)))}
-    return with_columns(df, make, "ids array<int>", lambda batches: slices(batches, text_column))
+        texts = batch.column(text_column)
+        ids, sizes = pieces.encode(texts.to_pylist())
+        missing = np.r_[texts.is_null().to_numpy(zero_copy_only=False), False]
+        return {"ids": pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32), mask=missing), pa.array(ids))}
+    return with_columns(df, make, "ids array<int>", lambda batches: slices(batches, text_column, 4 << 20))
 
 
 def decode(df: DataFrame, pieces: Pieces, ids_column: str = "ids") -> DataFrame:
     """``df`` with the ``decoded`` text of each list of ids."""
     def make(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         column = batch.column(ids_column)
-        ids = column.flatten().to_numpy(zero_copy_only=False).tolist()
-        ends = np.cumsum(np.r_[0, pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)]).tolist()
-        return {"decoded": pa.array([pieces.decode(ids[a:b]) if there else None for a, b, there in
-                                     zip(ends, ends[1:], column.is_valid().to_pylist())], pa.string())}
+        sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+        texts = pieces.decode(column.flatten().to_numpy(zero_copy_only=False), sizes)
+        return {"decoded": pa.array(texts, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))}
     return with_columns(df, make, "decoded string",
                         lambda batches: (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)))
 

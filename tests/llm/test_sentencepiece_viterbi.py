@@ -24,7 +24,7 @@ def test_ids_equal_the_library_search_over_the_same_scores(model):
     rng = random.Random(3)
     for _ in range(300):
         text = "".join(rng.choice("theandino tiré.ß\n漢 ") for _ in range(rng.randrange(1, 60)))
-        assert list(pieces.encode(text)) == library.encode(text), text
+        assert pieces.encode([text])[0].tolist() == library.encode(text), text
 
 
 def test_a_long_word_is_committed_piece_by_piece(model):
@@ -40,7 +40,7 @@ def test_a_long_word_is_committed_piece_by_piece(model):
         cut.append(pieces.found[word[best[at][1]:at]][1])
         at = best[at][1]
     assert pieces.search(word[:399]) == tuple(reversed(cut))
-    assert pieces.decode(pieces.encode(word)) == word and len(whole) < len(word)
+    assert pieces.decode(*pieces.encode([word, word])) == [word, word] and len(whole) < len(word)
 
 
 def test_round_trip(spark, model):
