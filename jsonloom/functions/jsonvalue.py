@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 JSON_WHITESPACE = " \t\r\n"
 BYTE_ORDER_MARK = "\ufeff"
 
+# Texts above this size can fail on the parser's own limit.
+PARSER_BYTES = 16 << 20
+
 # Outcomes of a strict parse.
 BLANK = "blank"
 NOT_JSON = "not_json"
@@ -65,8 +68,13 @@ def with_strict_json(df: DataFrame, text: Column, kind_col: str, root_col: str,
 
     ``root_col`` is the parsed root as a VARIANT when the text is exactly one
     JSON text (object or not), else NULL.  A NULL text gives NULL for both.
-    With ``bom=True`` one leading U+FEFF is ignored first.
+    With ``bom=True`` one leading U+FEFF is ignored first.  Of repeated member
+    names the last value counts; the session setting for that is made here.
+    A text that may only have failed on a limit of the parser (its size, or a
+    number of a thousand digits) raises, since calling it bad could drop a
+    good line.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     t = "__jl_text"
     w = "__jl_wrapped"
     src = strip_bom(text) if bom else text
@@ -77,9 +85,13 @@ def with_strict_json(df: DataFrame, text: Column, kind_col: str, root_col: str,
               f"AND try_variant_get({w}, '$[0][0]') IS NOT NULL")
     needs_check = f"(NOT startswith({t}, '{{') OR {t} RLIKE {_EARLY_CLOSE})"
     closes_once = f"coalesce(size(json_object_keys(concat('{{\"k\":', {t}, '}}'))) = 1, false)"
+    lineage = [f"coalesce(cast(`{c}` AS string), '?')" for c in ("path", "line_no", "partition", "offset") if c in df.columns]
+    where = f"concat_ws(':', {', '.join(lineage)})" if lineage else f"'line ' || left({t}, 80)"
     kind = F.expr(f"""
         CASE WHEN {t} IS NULL THEN NULL
              WHEN {t} = '' THEN '{BLANK}'
+             WHEN {w} IS NULL AND (octet_length({t}) > {PARSER_BYTES} OR {t} RLIKE '[0-9]{{1000}}')
+             THEN raise_error(concat('beyond a limit of the JSON parser, at ', {where}))
              WHEN NOT ({single}) THEN '{NOT_JSON}'
              WHEN {needs_check} AND NOT {closes_once} THEN '{NOT_JSON}'
              WHEN startswith({t}, '{{') THEN '{OBJECT}'

@@ -26,7 +26,7 @@ FIELDS = TEXT_FIELDS + (STATE_FIELD,)
 SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in TEXT_FIELDS]
                       + [T.StructField(STATE_FIELD, T.IntegerType())])
 
-_DIGITS = r"^[+-]?[0-9]+$"
+_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def state_value(value: Column) -> Column:

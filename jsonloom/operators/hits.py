@@ -12,6 +12,8 @@ with no exchange, and works unchanged on streaming DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ ON_ERROR_MODES = ("fail", "drop")
 HIT = "hit"
 DOC = "doc"
 LINE_KIND = "line_kind"
+LINEAGE = ("path", "line_no", "partition", "offset")
 
 
 def keep_where(df: DataFrame, condition: Column) -> DataFrame:
@@ -41,10 +44,11 @@ def _check_mode(on_error: str) -> None:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, got {on_error!r}")
 
 
-def _bad_line_error(kind: Column) -> Column:
-    where = [F.coalesce(F.col(c).cast("string"), F.lit("?")) for c in ("path", "line_no")]
+def _bad_line_error(kind: Column, columns: Sequence[str]) -> Column:
+    """Raise, naming the line by the lineage columns that are there."""
+    where = [F.coalesce(F.col(c).cast("string"), F.lit("?")) for c in LINEAGE if c in columns]
     return F.raise_error(F.concat(F.lit("bad export line ("), kind, F.lit(") at "),
-                                  where[0], F.lit(":"), where[1]))
+                                  F.concat_ws(":", *where)))
 
 
 def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -75,7 +79,7 @@ def parse_hits(lines: DataFrame, *, on_error: str = "fail", value: str = "value"
     good = F.col(LINE_KIND) == jv.OBJECT
     if on_error == "fail":
         df = df.withColumn(LINE_KIND, F.when(good, F.col(LINE_KIND))
-                           .otherwise(_bad_line_error(F.col(LINE_KIND)).cast("string")))
+                           .otherwise(_bad_line_error(F.col(LINE_KIND), df.columns).cast("string")))
     if keep_bad:
         return df.withColumn(HIT, F.when(good, F.col(HIT))).drop(LINE_KIND)
     return keep_where(df, good).drop(LINE_KIND)

@@ -121,7 +121,7 @@ def send(target: StreamLoadTarget, label: str, payload: bytes,
     for hop in range(target.max_redirects + 1):
         try:
             resp = transport("PUT", url, headers, payload, target.timeout)
-        except OSError as exc:
+        except (OSError, http.client.HTTPException) as exc:
             error = f"{type(exc).__name__}: {exc}"
             secret = target.password.reveal() if isinstance(target.password, Secret) else str(target.password)
             return None, None, error.replace(secret, "***") if secret else error

@@ -4,9 +4,10 @@ The file stream source records every file it has handed out in the query's
 checkpoint, so a file is never read twice, also across a stop and restart.
 Each micro-batch is numbered into lines exactly as in a batch read (per-split
 counts, see :mod:`jsonloom.sources.files`), enriched with one clock reading
-for the batch, and written with ``overwrite`` into its own ``batch_id=<n>``
+for the batch, and written with ``overwrite`` into its own ``load_label=...``
 folder of the target: a micro-batch replayed after a failure replaces its
-own earlier output instead of adding rows twice.
+own earlier output instead of adding rows twice, and other loads into the
+same target keep theirs.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jsonloom.functions import labels
 from jsonloom.plans import ingest
+from jsonloom.sinks import warehouse
 from jsonloom.sources import files
 
 
 def line_stream(spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFileAge", files.ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder).select(
@@ -46,8 +49,7 @@ def ingest_folder(spark: SparkSession, folder: str, target: str, checkpoint: str
     """Start the stream; returns the running query."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = ingest.enriched_rows(number_batch(batch), now=now, on_error=on_error)
-        (rows.write.mode("overwrite").partitionBy("c_dt")
-         .parquet(f"{target.rstrip('/')}/batch_id={batch_id}"))
+        warehouse.replace_load(rows, target, labels.stream_label(checkpoint, batch_id))
 
     w = (line_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
          .writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch))
