@@ -29,6 +29,7 @@ SPACE = "▁"
 SHORT = 24
 REMEMBERED = 500_000
 FILTER = 1 << 21
+FILTER_SHIFT = np.uint64(64 - 21)
 UNKNOWN_PENALTY = 10.0
 
 
@@ -56,13 +57,13 @@ class Pieces:
         self.letters = np.frombuffer(b"".join(self.spelled), np.uint8)
         self.first = np.cumsum(self.sizes) - self.sizes
         pieces = list(self.found)
-        names, starts, stops = spelled_out(pieces)
-        names = names(starts, stops)
+        spans, starts, stops = spelled_out(pieces)
+        names = (spans.prefix[stops] - spans.prefix[starts]) * spans.inverse[starts]
         order = np.argsort(names)
         self.names, self.ranked = names[order], np.array([self.found[p] for p in pieces])[order]
         self.seen: dict[int, tuple[int, ...]] = {}
         self.maybe = np.zeros(FILTER, bool)
-        self.maybe[names % np.uint64(FILTER)] = True
+        self.maybe[names >> FILTER_SHIFT] = True
 
     def spell(self, char: str) -> tuple[int, ...]:
         return tuple(self.bytes[b] for b in char.encode()) if self.bytes else (self.unknown,)
@@ -108,16 +109,19 @@ class Pieces:
         """The same search for many words, one position of all short ones at a time."""
         found: list = [None] * len(words)
         short = sorted((i for i, w in enumerate(words) if len(w) <= SHORT), key=lambda i: -len(words[i]))
-        names, starts, stops = spelled_out([words[i] for i in short])
+        spans, starts, stops = spelled_out([words[i] for i in short])
         sizes = stops - starts
+        longer = np.searchsorted(-sizes, -np.arange(SHORT + 2), side="right").tolist()
         score = np.full((len(short), SHORT + 1), -np.inf)
         score[:, 0] = 0
         back, piece = np.zeros(score.shape, np.int8), np.full(score.shape, -1, np.int32)
         for i in range(int(sizes.max(initial=0))):
+            at_i = starts[:longer[i + 1]] + i
+            before, scale = spans.prefix[at_i], spans.inverse[at_i]
             for n in range(1, min(self.longest, int(sizes[0]) - i) + 1):
-                long = int(np.searchsorted(-sizes, -(i + n), side="right"))
-                name = names(starts[:long] + i, starts[:long] + i + n)
-                row = np.flatnonzero(self.maybe[name % np.uint64(FILTER)])
+                long = longer[i + n]
+                name = (spans.prefix[at_i[:long] + n] - before[:long]) * scale[:long]
+                row = np.flatnonzero(self.maybe[name >> FILTER_SHIFT])
                 at = np.minimum(np.searchsorted(self.names, name[row]), len(self.names) - 1)
                 hit = self.names[at] == name[row]
                 row, at = row[hit], at[hit]
