@@ -33,6 +33,13 @@ def line_payloads(lines: DataFrame, *, now=None, on_error: str = "drop",
             .withColumn("batch_no", batch_number("line_no", batch_size)))
 
 
+def document_counts(lines: DataFrame, *, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """``documents`` per (path, batch_no); batches without any are left out."""
+    docs = hits.documents(lines, on_error="drop")
+    return (docs.groupBy("path", batch_number("line_no", batch_size).alias("batch_no"))
+            .agg(F.count(F.lit(1)).alias("documents")))
+
+
 def pack(line_rows: DataFrame) -> DataFrame:
     """Group ``line_payloads`` rows into one row per (path, batch_no):
     ``first_line_no``, ``line_count`` (all lines), ``record_count``

@@ -12,6 +12,7 @@ with no exchange, and works unchanged on streaming DataFrames.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -51,6 +52,12 @@ def _bad_line_error(kind: Column, columns: Sequence[str]) -> Column:
                                   F.concat_ws(":", *where)))
 
 
+def bad_line_position(error: Exception) -> tuple[str, int] | None:
+    """File and line number named by the error of a strict load, if it is one."""
+    found = re.search(r"bad export line \(\w+\) at (.+?):(\d+)(?!\S)", str(error))
+    return (found[1], int(found[2])) if found else None
+
+
 def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``line_kind`` (blank / not_json / not_object / object) and ``hit``.
 

@@ -62,6 +62,24 @@ def load_run_summary(attempts: DataFrame) -> DataFrame:
                     "error_attempts", "redirects", "first_started", "last_finished"))
 
 
+def reconcile(batch_sizes: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per run and file: its batches and documents, those that some attempt of
+    the run loaded, and the documents still missing.
+
+    ``batch_sizes`` has ``path``, ``batch_no`` and ``documents`` for every batch
+    that holds any, tried or not.
+    """
+    whole = batch_sizes.groupBy("path").agg(F.count(F.lit(1)).alias("batches"), F.sum("documents").alias("documents"))
+    confirmed = load_report(attempts).where(F.col("verdict") == vd.LOADED).select("run_id", "path", "batch_no").distinct()
+    loaded = (confirmed.join(batch_sizes, ["path", "batch_no"]).groupBy("run_id", "path")
+              .agg(F.count(F.lit(1)).alias("loaded_batches"), F.sum("documents").alias("loaded_documents")))
+    counts = ("batches", "loaded_batches", "documents", "loaded_documents")
+    return (attempts.select("run_id", "path").distinct().join(whole, "path", "left")
+            .join(loaded, ["run_id", "path"], "left").fillna(0, list(counts))
+            .select("run_id", "path", *counts,
+                    (F.col("documents") - F.col("loaded_documents")).alias("missing_documents")))
+
+
 def raise_if_not_loaded(report: DataFrame, verdict: str = "verdict",
                         allowed: tuple[str, ...] = (vd.LOADED, vd.SKIPPED)) -> None:
     """Raise when any row of a written report is not loaded (or skipped).

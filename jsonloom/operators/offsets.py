@@ -59,26 +59,30 @@ def resume_records(records: DataFrame, commits: DataFrame, group: str) -> DataFr
 def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """For every group in ``commits`` and every partition in ``records``:
     ``has_commit``, the resume ``position``, ``end_offset`` (log end), ``lag``
-    and ``pending`` (records at or above the position)."""
-    bounds = partition_bounds(records)
-    groups = commits.select("group_id").distinct()
+    and ``pending`` (records at or above the position).
+
+    The records are read once.  The groups' positions cut each partition into
+    a few intervals; records are counted per interval, before any shuffle, and
+    every group then adds up the intervals from its position on.
+    """
     pos = group_positions(commits)
-    # groups x partitions is the report's own row set; both sides are small.
-    grid = (bounds.crossJoin(F.broadcast(groups))
-            .join(F.broadcast(pos), ["group_id", *PARTITION_KEYS], "left"))
-    position = _valid_position(F.col("committed_offset"), F.col("log_start"), F.col("log_end"))
-    grid = grid.select("group_id", *PARTITION_KEYS,
-                       F.col("committed_offset").isNotNull().alias("has_commit"),
-                       position.alias("position"), F.col("log_end").alias("end_offset"))
-    pending = (records.select(*PARTITION_KEYS, "offset")
-               .join(F.broadcast(grid.select("group_id", *PARTITION_KEYS, "position")),
-                     list(PARTITION_KEYS))
-               .where(F.col("offset") >= F.col("position"))
-               .groupBy("group_id", *PARTITION_KEYS).agg(F.count(F.lit(1)).alias("pending")))
-    return (grid.join(pending, ["group_id", *PARTITION_KEYS], "left")
-            .select("group_id", *PARTITION_KEYS, "has_commit", "position", "end_offset",
-                    (F.col("end_offset") - F.col("position")).alias("lag"),
-                    F.coalesce(F.col("pending"), F.lit(0)).alias("pending")))
+    cuts = pos.groupBy(*PARTITION_KEYS).agg(F.collect_set("committed_offset").alias("cuts"))
+    passed = F.filter(F.coalesce("cuts", F.array().cast("array<long>")), lambda c: c <= F.col("offset"))
+    intervals = (records.select(*PARTITION_KEYS, "offset").join(cuts, list(PARTITION_KEYS), "left")
+                 .groupBy(*PARTITION_KEYS, F.size(passed).alias("interval"))
+                 .agg(F.min("offset").alias("first"), F.max("offset").alias("last"), F.count(F.lit(1)).alias("n")))
+    logs = (intervals.groupBy(*PARTITION_KEYS)
+            .agg(F.min("first").alias("log_start"), (F.max("last") + 1).alias("log_end"),
+                 F.collect_list(F.struct("first", "n")).alias("intervals")))
+    # Groups x partitions is the report's own row set.
+    grid = (logs.crossJoin(commits.select("group_id").distinct())
+            .join(pos, ["group_id", *PARTITION_KEYS], "left")
+            .withColumn("position", _valid_position(F.col("committed_offset"), F.col("log_start"), F.col("log_end"))))
+    ahead = F.filter("intervals", lambda i: i["first"] >= F.col("position"))
+    return grid.select("group_id", *PARTITION_KEYS, F.col("committed_offset").isNotNull().alias("has_commit"),
+                       "position", F.col("log_end").alias("end_offset"),
+                       (F.col("log_end") - F.col("position")).alias("lag"),
+                       F.aggregate(ahead, F.lit(0).cast("long"), lambda total, i: total + i["n"]).alias("pending"))
 
 
 def cutoffs(records: DataFrame, n: int) -> DataFrame:

@@ -13,6 +13,7 @@ is sent for it.
 from __future__ import annotations
 
 import sys
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,45 @@ def load_lines(lines: DataFrame, target: stream_load.StreamLoadTarget, report_pa
     return report
 
 
+def new_attempts(outcomes: DataFrame, endpoint: str) -> DataFrame:
+    """Sent batches as rows of an attempt log; the IDs grow with time."""
+    started = F.timestamp_micros("started_us")
+    tail = F.pmod(F.xxhash64("run_id", "label"), F.lit(1 << 22))
+    return outcomes.where("sent").select(
+        F.shiftleft(F.unix_millis(started), 22).bitwiseOR(tail).alias("attempt_id"),
+        "run_id", "label", "path", F.col("batch_no").cast("int").alias("batch_no"),
+        F.lit(urlsplit(endpoint).hostname).alias("endpoint"), "http_status", "body", "error",
+        started.alias("started_at"), F.timestamp_micros("finished_us").alias("finished_at"))
+
+
+def resend_failed(lines: DataFrame, attempts: DataFrame, target: stream_load.StreamLoadTarget, report_path: str, *,
+                  attempt_log: str | None = None, now=None, batch_size: int = batches.DEFAULT_BATCH_SIZE,
+                  transport=None, raise_on_failure: bool = True) -> DataFrame:
+    """Send every batch that never loaded again, under its old label.
+
+    Only lines of open batches are parsed.  A label whose batch has no
+    documents is reported ``skipped``.  The new attempts are appended to
+    ``attempt_log``.  Raises, after all is written, if a batch is still open.
+    """
+    still_open = (loads.retry_failed_loads(attempts)
+                  .select("run_id", "label", "path", F.col("batch_no").cast("long").alias("batch_no")))
+    wanted = (lines.select("path", "line_no", "value")
+              .withColumn("batch_no", batches.batch_number("line_no", batch_size))
+              .join(still_open, ["path", "batch_no"]))
+    rows = batches.line_payloads(wanted, now=now, on_error="drop", batch_size=batch_size)
+    named = still_open.withColumn("line_no", F.lit(stream_load.NO_LINE).cast("long")).withColumn("json", F.lit(None).cast("string"))
+    outcomes = stream_load.load_labelled_lines(rows.select(named.columns).unionByName(named), target, report_path,
+                                               transport=transport)
+    if attempt_log is not None:
+        new_attempts(outcomes, target.endpoint).write.mode("append").parquet(attempt_log)
+    verdict = F.when(~F.col("sent"), vd.SKIPPED).otherwise(F.col("verdict"))
+    report = vd.with_verdict(outcomes).withColumn("verdict", verdict)
+    if raise_on_failure:
+        loads.raise_if_not_loaded(report)
+    return report.select("run_id", "label", "path", F.col("batch_no").cast("int").alias("batch_no"), "record_count",
+                         "first_line_no", "last_line_no", "verdict")
+
+
 def main(argv: list[str] | None = None) -> int:
     """Entry point: ``python -m jsonloom.plans.batched SETTINGS_FILE``.
 

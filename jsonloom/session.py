@@ -29,15 +29,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/jsonloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point the SparkContext's checkpoint folder at ``spark.checkpoint.dir``
-    so ``DataFrame.checkpoint()`` writes to the shared folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 class Secret(str):
     """A string that never shows its value in ``repr``/``str`` or logs."""
 
@@ -73,12 +64,6 @@ def read_settings(path: str) -> dict[str, str]:
     return out
 
 
-def redacted(settings: Mapping[str, str]) -> dict[str, str]:
-    """A copy of ``settings`` that is safe to log."""
-    return {k: ("***" if any(s in k.lower() for s in SECRET_KEYS) else v)
-            for k, v in settings.items()}
-
-
 # Settings the jobs rely on at scale: adaptive execution re-plans joins
 # (broadcasting the small per-split and per-partition tables it can prove
 # small), splits skewed join partitions and merges small shuffle partitions.
@@ -102,8 +87,25 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = LARGE_INPU
     return applied
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system Spark can read."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host it has for this session."""
+    fs, hpath = _file_system(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
+def publish(spark: SparkSession, staged: str, final: str) -> None:
+    """Give a finished folder its final name in one step; raises if that fails."""
+    fs, source = _file_system(spark, staged)
+    if not fs.rename(source, _file_system(spark, final)[1]):
+        raise RuntimeError(f"{staged} could not be renamed to {final}")

@@ -25,8 +25,8 @@ from __future__ import annotations
 import base64
 import http.client
 import json
-import os
 import sys
+import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jsonloom.functions import labels
-from jsonloom.session import Secret
+from jsonloom.session import Secret, qualified_path
 
 FORMAT_HEADERS = {
     "format": "json",
@@ -47,6 +47,9 @@ FORMAT_HEADERS = {
 }
 REDIRECTS = (307, 308)
 
+LINE_COLUMNS = ["run_id", "label", "path", "batch_no", "line_no", "json"]
+NO_LINE = -1  # line number of a row that only names its label
+
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("batch_no", T.LongType()),
@@ -57,7 +60,17 @@ OUTCOME_SCHEMA = T.StructType([
     T.StructField("http_status", T.IntegerType()),
     T.StructField("body", T.StringType()),
     T.StructField("error", T.StringType()),
+    T.StructField("started_us", T.LongType()),
+    T.StructField("finished_us", T.LongType()),
+])
+# Batches assembled from lines also tell their run and the lines that held documents.
+LINE_OUTCOME_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()),
+    *OUTCOME_SCHEMA.fields,
+    T.StructField("first_line_no", T.LongType()),
+    T.StructField("last_line_no", T.LongType()),
 ])
+NOT_SENT = {"sent": False, "http_status": None, "body": None, "error": None, "started_us": None, "finished_us": None}
 
 
 @dataclass
@@ -140,8 +153,7 @@ class _Markers:
     def __init__(self, marker_dir: str):
         from pyarrow import fs as pafs
         self._file = pafs.FileType.File
-        uri = marker_dir if "://" in marker_dir else "file://" + os.path.abspath(marker_dir)
-        self.fs, root = pafs.FileSystem.from_uri(uri)
+        self.fs, root = pafs.FileSystem.from_uri(marker_dir)
         self.root = root.rstrip("/")
         self.fs.create_dir(self.root, recursive=True)
 
@@ -161,45 +173,69 @@ def _send_once(target, transport, markers: _Markers, label: str, payload: bytes)
     prev = markers.get(label)
     if prev is not None:
         return prev
+    started = time.time_ns() // 1000
     status, body, error = send(target, label, payload, transport)
-    result = {"http_status": status, "body": body, "error": error}
+    result = {"http_status": status, "body": body, "error": error,
+              "started_us": started, "finished_us": time.time_ns() // 1000}
     markers.put(label, result)
     return result
 
 
-def _streaming_sender(target: StreamLoadTarget, transport: Transport | None, marker_dir: str,
-                      run_id: str, label_prefix: str):
-    """Consume lines sorted by (path, batch_no, line_no); emit one outcome per batch."""
+def _frame(rows: list[dict], schema: T.StructType) -> pd.DataFrame:
+    """Outcome rows with nullable integers, so that a missing number stays NULL."""
+    whole = {f.name: "Int32" if f.dataType == T.IntegerType() else "Int64" for f in schema
+             if isinstance(f.dataType, (T.IntegerType, T.LongType))}
+    return pd.DataFrame(rows, columns=schema.fieldNames()).astype(whole)
+
+
+def _streaming_sender(target: StreamLoadTarget, transport: Transport | None, marker_dir: str):
+    """Consume lines sorted by (run_id, label, line_no); emit one outcome per label."""
     def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         markers = _Markers(marker_dir)
         tr = transport or http_transport
-        key, lines, docs, out = None, 0, [], []
+        key, lines, docs, numbers, out = None, 0, [], [], []
 
         def flush():
-            label = labels.batch_label_text(label_prefix, run_id, key[0], key[1])
-            row = dict(path=key[0], batch_no=int(key[1]), line_count=lines, record_count=len(docs), label=label)
+            run_id, label, path, batch_no = key
+            row = dict(run_id=run_id, label=label, path=path, batch_no=batch_no, line_count=lines,
+                       record_count=len(docs), first_line_no=min(numbers, default=None),
+                       last_line_no=max(numbers, default=None))
             if not docs:
-                return {**row, "sent": False, "http_status": None, "body": None, "error": None}
+                return {**row, **NOT_SENT}
             payload = "".join(d + "\n" for d in docs).encode("utf-8")
             return {**row, "sent": True, **_send_once(target, tr, markers, label, payload)}
 
         for pdf in chunks:
-            for path, batch_no, doc in zip(pdf["path"], pdf["batch_no"], pdf["json"]):
-                if key != (path, batch_no):
+            for *row_key, line_no, doc in pdf[LINE_COLUMNS].itertuples(index=False, name=None):
+                if key != row_key:
                     if key is not None:
                         out.append(flush())
-                    key, lines, docs = (path, batch_no), 0, []
-                lines += 1
-                if doc is not None and doc == doc:
+                    key, lines, docs, numbers = row_key, 0, [], []
+                lines += line_no != NO_LINE
+                if isinstance(doc, str):
                     docs.append(doc)
+                    numbers.append(line_no)
             if out:
-                yield pd.DataFrame(out, columns=OUTCOME_SCHEMA.fieldNames()).astype({"http_status": "Int32"})
+                yield _frame(out, LINE_OUTCOME_SCHEMA)
                 out = []
         if key is not None:
-            yield pd.DataFrame([flush()], columns=OUTCOME_SCHEMA.fieldNames()).astype({"http_status": "Int32"})
+            yield _frame([flush()], LINE_OUTCOME_SCHEMA)
     return run
 
 
+def _marker_uri(spark: SparkSession, report_path: str, markers: str | None) -> str:
+    """Where outcomes are remembered: beside the report, on the same storage.
+    Resolved here, because a worker would take a bare path for its own disk."""
+    uri = qualified_path(spark, markers or report_path.rstrip("/") + "-sent")
+    return uri.replace("file:/", "file:///", 1) if not uri.startswith("file://") else uri
+
+
+def _refuse_speculation(spark: SparkSession) -> None:
+    """A speculative copy of a task would send its batches a second time."""
+    if spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
+        raise ValueError("bulk loads need spark.speculation=false")
+
+
 def _ship_to_workers() -> None:
     """Send the sender's code with the task, so Python workers need not have
     this package installed (it still may be; then nothing changes)."""
@@ -216,21 +252,31 @@ def load_lines_by_batch(line_rows: DataFrame, target: StreamLoadTarget, report_p
 
     ``line_rows`` has one row per input line: ``path``, ``batch_no``,
     ``line_no`` and ``json`` (the enriched document, NULL when the line has
-    none).  Lines are shuffled by (path, batch_no) and sorted by line within
+    none).  Lines are shuffled by batch and sorted by line within
     each task (an external sort, which spills instead of holding a batch in
     one row); each task then assembles and sends its batches one at a time.
     One outcome row per batch (``sent`` false when it has no documents) is
     written to ``report_path`` (a new path; an existing one raises), and the
     written table is returned.
     """
+    label = labels.batch_label(label_prefix, run_id, F.col("path"), F.col("batch_no"))
+    return load_labelled_lines(line_rows.withColumn("run_id", F.lit(run_id)).withColumn("label", label),
+                               target, report_path, transport=transport, markers=markers)
+
+
+def load_labelled_lines(line_rows: DataFrame, target: StreamLoadTarget, report_path: str, *,
+                        transport: Transport | None = None, markers: str | None = None) -> DataFrame:
+    """The same for rows that carry their own ``run_id`` and ``label``.  A label
+    without input lines is reported, too, when one row names it with
+    ``line_no`` :data:`NO_LINE`."""
     spark: SparkSession = line_rows.sparkSession
-    rows = (line_rows.select("path", "batch_no", "line_no", "json")
-            .repartition("path", "batch_no")
-            .sortWithinPartitions("path", "batch_no", "line_no"))
+    _refuse_speculation(spark)
+    rows = (line_rows.select(*LINE_COLUMNS)
+            .repartition("run_id", "label")
+            .sortWithinPartitions("run_id", "label", "line_no"))
     _ship_to_workers()
-    sender = _streaming_sender(target, transport, markers or report_path.rstrip("/") + "-sent",
-                               run_id, label_prefix)
-    rows.mapInPandas(sender, OUTCOME_SCHEMA).write.parquet(report_path)
+    sender = _streaming_sender(target, transport, _marker_uri(spark, report_path, markers))
+    rows.mapInPandas(sender, LINE_OUTCOME_SCHEMA).write.parquet(report_path)
     return spark.read.parquet(report_path)
 
 
@@ -245,11 +291,11 @@ def _sender(target: StreamLoadTarget, transport: Transport | None, marker_dir: s
                 base = dict(path=row.path, batch_no=int(row.batch_no), line_count=int(row.line_count),
                             record_count=int(row.record_count), label=row.label)
                 if row.record_count <= 0:
-                    out.append({**base, "sent": False, "http_status": None, "body": None, "error": None})
+                    out.append({**base, **NOT_SENT})
                 else:
                     result = _send_once(target, tr, markers, row.label, row.payload.encode("utf-8"))
                     out.append({**base, "sent": True, **result})
-            yield pd.DataFrame(out, columns=OUTCOME_SCHEMA.fieldNames()).astype({"http_status": "Int32"})
+            yield _frame(out, OUTCOME_SCHEMA)
     return run
 
 
@@ -264,10 +310,11 @@ def load_batches(packed: DataFrame, target: StreamLoadTarget, report_path: str,
     written outcome table.
     """
     spark: SparkSession = packed.sparkSession
+    _refuse_speculation(spark)
     rows = packed.select("path", "batch_no", "line_count", "record_count", "payload",
                          labels.batch_label(label_prefix, run_id, F.col("path"), F.col("batch_no")).alias("label"))
     _ship_to_workers()
-    sender = _sender(target, transport, markers or report_path.rstrip("/") + "-sent")
+    sender = _sender(target, transport, _marker_uri(spark, report_path, markers))
     outcomes = rows.mapInPandas(sender, OUTCOME_SCHEMA)
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(key, None)

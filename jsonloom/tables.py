@@ -140,6 +140,29 @@ def ingest_typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.read(spark, target).select(*cols)
 
 
+def ingest_paragraph_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append one row per paragraph to a typed table; rows read back."""
+    target = session.scratch_path(spark, "paragraphs")
+    ingest.ingest_paragraphs(hit_lines(spark, tables_dir), target, now=REPLAY_NOW)
+    return warehouse.read(spark, target).select("path", "line_no", "paragraph_no", "rowkey_source", "tag", "content", "c_dt")
+
+
+def ingest_files_fail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A strict load into a new table: whether it raised, where the bad line
+    is that the error names, and how many rows a reader then finds."""
+    target = session.scratch_path(spark, "strict")
+    bad = None
+    try:
+        ingest.ingest_lines(hit_lines(spark, tables_dir), target, now=REPLAY_NOW, on_error="fail")
+    except Exception as error:
+        bad = hits.bad_line_position(error)
+        if bad is None:
+            raise
+    rows = warehouse.read(spark, target).count() if warehouse.exists(spark, target) else 0
+    return spark.createDataFrame([(bad is not None, rows, *(bad or (None, None)))],
+                                 "raised boolean, target_rows long, bad_path string, bad_line_no long")
+
+
 def upsert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = session.scratch_path(spark, "upsert")
     ingest.upsert_documents(hit_lines(spark, tables_dir), target, now=REPLAY_NOW)
@@ -167,6 +190,15 @@ def load_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.load_run_summary(table(spark, tables_dir, "load_attempts"))
 
 
+def reconcile_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents of each run's files that the warehouse never confirmed.  The
+    lines are parsed once; what is kept has one row per batch."""
+    sizes = session.scratch_path(spark, "batch-sizes")
+    lines = table(spark, tables_dir, "bulk_lines")
+    batches.document_counts(lines, batch_size=BATCH_SIZE).write.parquet(sizes)
+    return loads.reconcile(spark.read.parquet(sizes), table(spark, tables_dir, "bulk_attempts"))
+
+
 # --- topics ---------------------------------------------------------------------------
 
 def topic_record_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -158,3 +158,31 @@ def pack_batches(lines, batch_size: int):
         items.sort()
         docs = [j for _, j in items if j is not None]
         yield (path, b, items[0][0], len(items), len(docs), "".join(j + "\n" for j in docs))
+
+
+def paragraphs(lines):
+    for p, n, hit in good_hits(lines):
+        d = document(hit)
+        parts = d.get("paragraph") if d else None
+        for i, part in enumerate(parts if isinstance(parts, list) else ()):
+            if isinstance(part, dict):
+                yield (p, n, i, text_of(d.get("rowkey_source")), text_of(part.get("tag")), text_of(part.get("content")),
+                       NOW_DATE)
+
+
+def batch_lines(lines, batch_size: int):
+    """(path, batch_no) to the line numbers that hold a document."""
+    out = {}
+    for p, n, hit in good_hits(lines):
+        if document(hit) is not None:
+            out.setdefault((p, n // batch_size), []).append(n)
+    return out
+
+
+def reconcile(documents, attempts):
+    """``attempts``: (run_id, path, batch_no, verdict) rows."""
+    for run, path in sorted({(a[0], a[1]) for a in attempts}):
+        sizes = {b: len(ns) for (p, b), ns in documents.items() if p == path}
+        loaded = {b for r, p, b, v in attempts if (r, p, v) == (run, path, "loaded")} & set(sizes)
+        done = sum(sizes[b] for b in loaded)
+        yield run, path, len(sizes), len(loaded), sum(sizes.values()), done, sum(sizes.values()) - done

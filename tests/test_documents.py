@@ -8,6 +8,7 @@ import pytest
 import compare
 import plain_python as pp
 from jsonloom import tables
+from jsonloom.operators import loads
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
 
@@ -76,3 +77,21 @@ def test_pack_batches(spark, capture):
         assert g.payload.endswith("\n") or g.payload == ""
         assert [compare.json_norm(x) for x in g.payload.split("\n")[:-1]] == \
                [compare.json_norm(x) for x in w[5].split("\n")[:-1]]
+
+
+def test_ingest_paragraph_table(spark, capture):
+    check(tables.ingest_paragraph_table(spark, capture), pp.paragraphs(lines_of(capture)))
+
+
+def test_strict_load_raises_and_leaves_nothing(spark, capture):
+    bad = {(p, n) for p, n, v in lines_of(capture) if pp.strict(v, bom=True)[0] != "object"}
+    row = tables.ingest_files_fail(spark, capture).first()
+    assert (row.raised, row.target_rows) == (True, 0) and (row.bad_path, row.bad_line_no) in bad
+
+
+def test_reconcile_loads(spark, data_dir):
+    d = os.path.join(data_dir, "sf0.01")
+    lines = duckdb.sql(f"SELECT path, line_no, value FROM read_parquet('{d}/bulk_lines.parquet')").fetchall()
+    judged = loads.load_report(tables.table(spark, d, "bulk_attempts")).select("run_id", "path", "batch_no", "verdict")
+    attempts = [tuple(r) for r in judged.collect()]
+    check(tables.reconcile_loads(spark, d), pp.reconcile(pp.batch_lines(lines, tables.BATCH_SIZE), attempts))

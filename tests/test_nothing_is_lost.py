@@ -80,7 +80,7 @@ def test_partition_without_a_start_is_read_from_its_beginning(spark):
 
 def test_different_runs_never_share_a_label():
     names = ["run 1", "run_1", "批次一", "批次二"]
-    assert len({labels.batch_label_text("ws", n, "p", 0) for n in names}) == len(names)
+    assert len({labels.run_label("ws", n) for n in names}) == len(names)
     with pytest.raises(ValueError):
         labels.run_label("ws.load", "1")
 
