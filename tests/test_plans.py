@@ -6,6 +6,7 @@ import os
 from jsonloom import tables
 from jsonloom.operators import batches, hits, quality
 from jsonloom.plans import ingest
+from jsonloom.sinks import warehouse
 
 
 def plan_of(df) -> str:
@@ -45,3 +46,9 @@ def test_batches_shuffle_once(spark, data_dir):
 def test_quarantine_is_one_stage(spark, data_dir):
     p = plan_of(quality.quarantine_bad_lines(lines(spark, data_dir)))
     assert "Exchange" not in p and p.count("parseJson(") == 1
+
+
+def test_merge_reduces_updates_before_the_shuffle(spark):
+    rows = spark.createDataFrame([("k", 1, "d")], "key string, line_no long, doc string")
+    plan = plan_of(warehouse.latest_per_key(rows, "key", ["line_no"]))
+    assert plan.rindex("partial_max_by") > plan.index("Exchange")  # plans are printed from the last step down
