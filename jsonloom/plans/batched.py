@@ -105,7 +105,7 @@ def main(argv: list[str] | None = None) -> int:
         endpoint=cfg["stream.load.endpoint"], db=cfg["db"], table=cfg["table"], user=cfg["user"],
         password=cfg["password"],
         allowed_hosts=tuple(files.split_path_list(cfg.get("allowed_hosts", ""))))
-    report = load_lines(files.read_lines(spark, cfg["file.paths"]), target, cfg["report"],
+    report = load_lines(files.read_lines(spark, cfg["file.paths"], keep_list_pos=True), target, cfg["report"],
                         run_id=cfg["run_id"], label_prefix=cfg.get("label_prefix", "jsonloom"),
                         on_error=cfg.get("on_error", "fail"),
                         batch_size=int(cfg.get("batch_size", batches.DEFAULT_BATCH_SIZE)))

@@ -252,14 +252,18 @@ def load_lines_by_batch(line_rows: DataFrame, target: StreamLoadTarget, report_p
 
     ``line_rows`` has one row per input line: ``path``, ``batch_no``,
     ``line_no`` and ``json`` (the enriched document, NULL when the line has
-    none).  Lines are shuffled by batch and sorted by line within
+    none).  With ``list_pos``, a file that is listed twice gives two sets of
+    batches with labels of their own.  Lines are shuffled by batch and sorted by line within
     each task (an external sort, which spills instead of holding a batch in
     one row); each task then assembles and sends its batches one at a time.
     One outcome row per batch (``sent`` false when it has no documents) is
     written to ``report_path`` (a new path; an existing one raises), and the
     written table is returned.
     """
-    label = labels.batch_label(label_prefix, run_id, F.col("path"), F.col("batch_no"))
+    listing = F.col("path")
+    if "list_pos" in line_rows.columns:
+        listing = F.when(F.col("list_pos") > 0, F.concat_ws("\n", "path", "list_pos")).otherwise(listing)
+    label = labels.batch_label(label_prefix, run_id, listing, F.col("batch_no"))
     return load_labelled_lines(line_rows.withColumn("run_id", F.lit(run_id)).withColumn("label", label),
                                target, report_path, transport=transport, markers=markers)
 

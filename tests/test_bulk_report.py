@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 from jsonloom.plans import batched
 from jsonloom.session import Secret
 from jsonloom.sinks.stream_load import Response, StreamLoadTarget
+from jsonloom.sources import files
 
 H = '{"_source":{"k":1}}'
 D = '{"_id":"none"}'
@@ -47,3 +48,13 @@ def test_skipped_and_loaded_batches(spark, tmp_path):
     assert sorted(s["docs"] for s in sent) == [1, 1, 2]
     labels = {r.label for r in report.collect()}
     assert len(labels) == 4 and all(lb.startswith("jsonloom_r1_") for lb in labels)
+
+
+def test_file_listed_twice_gives_two_sets_of_batches(spark, tmp_path):
+    (tmp_path / "a.json").write_text("\n".join([H] * 3))
+    lines = files.read_lines(spark, f"{tmp_path}/a.json,{tmp_path}/a.json", keep_list_pos=True)
+    target = StreamLoadTarget("http://fe.invalid:8030", "db", "t", "u", Secret("made-up"))
+    report = batched.load_lines(lines, target, str(tmp_path / "report"), run_id="r1", batch_size=2,
+                                transport=RecordingTransport(str(tmp_path / "requests"))).collect()
+    assert sorted((r.batch_no, r.line_count) for r in report) == [(0, 2), (0, 2), (1, 1), (1, 1)]
+    assert len({r.label for r in report}) == 4
