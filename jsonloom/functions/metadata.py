@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The metadata field names, in record order (the last one is the integer
 # ``data_state``).  Case matters: ``fbId_source`` has a capital I.
@@ -23,9 +22,6 @@ TEXT_FIELDS = (
 STATE_FIELD = "data_state"
 FIELDS = TEXT_FIELDS + (STATE_FIELD,)
 
-SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in TEXT_FIELDS]
-                      + [T.StructField(STATE_FIELD, T.IntegerType())])
-
 _DIGITS = r"^[+-]?[0-9]+\z"
 
 
@@ -47,8 +43,3 @@ def metadata_columns(doc: Column) -> list[Column]:
     cols = [doc.getItem(f).cast("string").alias(f) for f in TEXT_FIELDS]
     cols.append(state_value(doc.getItem(STATE_FIELD)).alias(STATE_FIELD))
     return cols
-
-
-def metadata_record(doc: Column) -> Column:
-    """The metadata as one STRUCT column (the typed twin of the raw document)."""
-    return F.struct(*metadata_columns(doc))
