@@ -56,10 +56,15 @@ def assign_shards(df: DataFrame, id_column: str = "doc_id", size_column: str | N
 
 
 def write_shards(df: DataFrame, path: str, **options) -> None:
-    """Write ``df`` as Parquet, one folder per shard. ``path`` must not exist."""
-    id_column = options.get("id_column", "doc_id")
-    shards = assign_shards(df, **options).select(id_column, "shard")
-    df.join(shards, id_column).repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write ``df`` as Parquet, one folder per shard. ``path`` must not exist.
+
+    Rows are told apart by number, so null and repeated ids are kept as they
+    are. A column named ``shard`` is replaced. ``options`` are those of
+    :func:`assign_shards` but for the id column.
+    """
+    rows = stored(df.drop("shard").withColumn("_row", F.monotonically_increasing_id()), "shard-input")
+    shards = assign_shards(rows, "_row", **options).select("_row", "shard")
+    rows.join(shards, "_row").drop("_row").repartition("shard").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark, sf_dir: str) -> DataFrame:

@@ -22,6 +22,13 @@ def test_only_oversized_buckets_split(spark):
     assert {r.shard for r in assign_shards(df).collect()} == {""}
 
 
+def test_written_shards_keep_null_and_repeated_ids(spark, workdir):
+    rows = [(1, "a b"), (1, "a b"), (1, "c"), (None, "d"), (None, None)]
+    write_shards(spark.createDataFrame(rows, "doc_id long, text string"), f"{workdir}/odd-shards", max_bytes=4)
+    back = spark.read.parquet(f"{workdir}/odd-shards").select("doc_id", "text").collect()
+    assert sorted(map(str, map(tuple, back))) == sorted(map(str, rows))
+
+
 def test_written_shards_hold_every_row(spark, workdir):
     df = spark.range(500).select(F.col("id").alias("doc_id"), F.expr("repeat('z', int(id))").alias("text"))
     write_shards(df, f"{workdir}/shards", max_bytes=20000)
