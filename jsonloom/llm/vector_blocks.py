@@ -56,8 +56,8 @@ def search(blocks: DataFrame, queries: DataFrame, k: int, find: Callable[[dict],
     Every block of queries meets every block of vectors once; ``find`` gives the
     best of one such meeting, and only those go on.
     """
-    names = [r["block"] for r in blocks.select("block").collect()]
-    asked = queries.select(F.explode(F.array(*map(F.lit, names)).cast("array<int>")).alias("block"),
+    last = blocks.agg(F.max("block")).first()[0] or 0
+    asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block"),
                            F.col("ids").alias("query_ids"), F.col("values").alias("query_values"))
     score = pa.int64() if score_type == "long" else pa.float64()
 
