@@ -1,7 +1,8 @@
 """Turn raw documents into a deduplicated, mixed and tokenised training corpus.
 
 Each stage takes what its predecessor kept, written as Parquet, and returns the
-columns of ``documents``; the last one adds the token ids.
+columns of ``documents``; the last one adds the token ids. Rows are told apart by
+id and text together, so null and repeated ids do no harm.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jsonloom.llm import language_codes, mixing, near_dedup, sentencepiece_viterbi, suffix_dedup
-from jsonloom.llm.frames import stored
+from jsonloom.llm.frames import keyed, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,9 +21,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    groups = near_dedup.near_duplicates(docs)
-    return docs.join(groups.where("not kept").select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, and one of each repeated row."""
+    rows = keyed(docs, "doc_id", "text")
+    others = near_dedup.near_duplicates(rows, "_row").where("not kept").select(F.col("id").alias("_row"))
+    return rows.join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +35,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of the words."""
-    copies = mixing.mix_sources(docs).select(F.col("id").alias("doc_id"), "copies")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(docs.columns)
+    rows = keyed(docs, "doc_id", "text")
+    copies = mixing.mix_sources(rows, id_column="_row").groupBy(F.col("id").alias("_row")).agg(F.sum("copies").cast("int").alias("copies"))
+    return (rows.join(copies, "_row").dropDuplicates(["_row"])
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(docs.columns))
 
 
 def tokenised(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

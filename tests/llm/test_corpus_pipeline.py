@@ -20,3 +20,14 @@ def test_stages_keep_the_columns_and_clean_documents(spark, data_dir):
 def test_run(spark, data_dir):
     corpus = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     assert corpus.where("size(ids) = 0 or text is null").isEmpty() and corpus.count() > 50
+
+
+def test_null_and_repeated_ids(spark):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    texts = [" ".join(f"{name}{i}" for i in range(20)) for name in "abcd"]
+    rows = [(i, texts[t], "en", "web", 9) for i, t in ((1, 0), (1, 0), (1, 1), (None, 2), (None, 3), (7, 3))]
+    docs = spark.createDataFrame(rows, schema)
+    left = corpus_pipeline.without_near_duplicates(spark, docs, None)
+    assert sorted(r.text for r in left.collect()) == texts
+    same = corpus_pipeline.mixed(spark, docs, None)
+    assert sorted(map(str, map(tuple, same.collect()))) == sorted(map(str, rows))
