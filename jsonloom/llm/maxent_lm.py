@@ -34,6 +34,7 @@ CLASSES, END_CLASS, START_CLASS = 64, 0, 1
 ENDING = 3
 FEATURES = 4096
 STEPS = 20
+SHARES = 4  # tasks of a gradient step; each sends 4 MB to the driver
 PRIOR = 10.0  # pull towards zero, so that rare histories stay close to the overall class shares
 CHUNK_TOKENS = 2_000_000
 BUCKET_WORDS = 1_000_000
@@ -158,7 +159,7 @@ def fit(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     for r in counts.groupBy("class").agg(F.sum("n").alias("n")).collect():
         bias[r["class"]] += r["n"]
     bias = np.log(bias / bias.sum())
-    shares = stored(counts.repartition(4, "history"), "histories")
+    shares = stored(counts.repartition(SHARES).sortWithinPartitions("history"), "histories")
     weights = np.zeros((FEATURES, CLASSES))
     for _ in range(STEPS):
         def gradient(batches: Iterator[pa.RecordBatch], weights=weights) -> Iterator[pa.RecordBatch]:
@@ -173,7 +174,7 @@ def fit(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                     np.add.at(expected, feature, chance)
             yield pa.RecordBatch.from_arrays([pa.array([seen.tobytes()]), pa.array([expected.tobytes()])], ["seen", "expected"])
         seen, expected = np.zeros_like(weights), np.zeros_like(weights)
-        for r in shares.mapInArrow(gradient, "seen binary, expected binary").toLocalIterator():
+        for r in shares.mapInArrow(gradient, "seen binary, expected binary").collect():
             seen += np.frombuffer(r["seen"]).reshape(weights.shape)
             expected += np.frombuffer(r["expected"]).reshape(weights.shape)
         weights = weights + np.clip((seen - expected - PRIOR * weights) / (expected + PRIOR), -1, 1) / 2
