@@ -17,8 +17,14 @@ PASSAGE_BYTES = 300  # about 50 words
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in which a language can be told; null texts and texts without letters go."""
-    named = language_codes.predict(docs, language_codes.learn(docs))
+    """Keep documents in which a language can be told; null texts and texts without letters go.
+
+    Without any labels to learn from, every text with a letter stays.
+    """
+    model = language_codes.learn(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(language_codes.LETTER))
+    named = language_codes.predict(docs, model)
     return named.where("lang_pred <> 'und'").select(docs.columns)
 
 

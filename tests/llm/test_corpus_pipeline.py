@@ -1,12 +1,15 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
 def test_stages_keep_the_columns_and_clean_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet"))
     odd = spark.createDataFrame([(-1, None, None, None, None), (-2, "", "en", "s", 0), (-3, "12 34", "en", None, 5), (-4, "the of and", None, None, 10)], docs.schema)
-    for start in (docs.union(odd), docs.limit(0)):
+    unlabelled = docs.union(odd).withColumn("lang", F.lit(None).cast("string"))
+    for start in (docs.union(odd), unlabelled, docs.limit(0)):
         kept = start
         for name, stage in corpus_pipeline.STAGES:
             out = stage(spark, kept, None)
