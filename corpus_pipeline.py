@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jsonloom.llm import language_codes, mixing, near_dedup, sentencepiece_viterbi, suffix_dedup
 from jsonloom.llm.frames import keyed, stored
 
-PASSAGE_BYTES = 300  # about 50 words
+PASSAGE_WORDS = 51
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +36,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur elsewhere; documents with nothing left go."""
-    cut = suffix_dedup.remove_repeats(docs, length=PASSAGE_BYTES)
-    return cut.withColumn("text", F.col("kept_text")).where("text <> ''").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Cut passages of over 50 words that occur elsewhere; documents with nothing left go."""
+    cut = suffix_dedup.remove_repeats(docs, words=PASSAGE_WORDS)
+    return cut.withColumn("text", F.col("kept_text")).where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

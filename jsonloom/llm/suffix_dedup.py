@@ -14,6 +14,10 @@ sorting every suffix of the corpus:
    share, then sends one digest per distinct window to meet those of the others,
    packed by digest range.
 
+Passages can also be measured in words. The repeats of the fewest bytes that so
+many words fill then say where to look, and only strings of that many whole
+words that occur again are cut.
+
 Null texts count as empty; texts under ``length`` bytes are never cut. Repeated
 rows are repeats of each other. An empty table gives an empty result.
 """
@@ -29,7 +33,7 @@ from pyspark.sql import functions as F
 
 from jsonloom.llm.frames import keyed, stored, with_columns
 from jsonloom.llm.suffixes import Suffixes
-from jsonloom.llm.texthash import BYTE_VALUES, SpanHash, joined, slices
+from jsonloom.llm.texthash import BYTE_VALUES, SpanHash, joined, slices, words as words_of
 
 GRAM = 32
 PLACE = np.uint64((1 << 31) - 1)  # low bits that hold a gram's position, so that the first of equal grams is the smallest
@@ -197,6 +201,35 @@ def sort_runs(length: int, buckets: int):
     return run
 
 
+def word_windows(words: int):
+    """Digests of the strings of ``words`` words that lie within the repeated spans of each text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            data, offsets = joined(batch.column("text"))
+            starts, stops, first = words_of(data, offsets)
+            found = batch.column("spans")
+            text = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy())
+            begin, end = (found.flatten().field(c).to_numpy() + offsets[text] for c in ("start", "stop"))
+            order = np.argsort(begin, kind="stable")
+            begin, end = begin[order], np.maximum.accumulate(end[order])
+            head = np.flatnonzero(np.r_[True, begin[1:] > end[:-1]])
+            begin, end = begin[head], end[np.r_[head[1:], len(end)] - 1]
+            text = np.repeat(np.arange(len(found)), np.diff(first))
+            at = np.arange(max(0, len(starts) - words + 1))
+            at = at[text[at] == text[at + words - 1]]
+            span = np.searchsorted(begin, starts[at], side="right") - 1
+            at = at[(span >= 0) & (stops[at + words - 1] <= end[span])]
+            text, start, stop = text[at], starts[at], stops[at + words - 1]
+            after = np.minimum(np.r_[starts, len(data)][at + words], offsets[text + 1])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("_row").take(pa.array(text)), batch.column("_alt").take(pa.array(text)),
+                 pa.array((start - offsets[text]).astype(np.int32)), pa.array((after - offsets[text]).astype(np.int32)),
+                 pa.array(SpanHash(BYTE_VALUES[data])(start, stop).view(np.int64)),
+                 pa.array(SpanHash(BYTE_VALUES[255 - data])(start, stop).view(np.int64))],
+                ["_row", "_alt", "start", "stop", "digest", "check"])
+    return run
+
+
 def cut_out(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     """Each text without its repeated spans."""
     kept, removed, spans = [], [], []
@@ -218,14 +251,20 @@ def cut_out(batch: pa.RecordBatch) -> dict[str, pa.Array]:
 
 
 def remove_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   length: int = 400, group: int = 1024) -> DataFrame:
+                   length: int = 400, group: int = 1024, words: int | None = None) -> DataFrame:
     """``df`` with ``kept``, ``kept_text``, ``n_removed`` and ``n_spans``.
 
     ``kept`` holds the bytes left; a cut may run through a character, whose
     remains are not in ``kept_text``.
 
-    Input columns with these names are replaced. ``length`` must be at least 32.
+    With ``words``, strings of at least so many whole words are cut instead of
+    those of ``length`` bytes, each with the space after it.
+
+    Input columns with these names are replaced. ``length`` must be at least 32,
+    and ``words`` at least 17.
     """
+    if words:
+        length = 2 * words - 1
     rows = keyed(df, id_column, text_column)
     texts = rows.select("_row", "_alt", F.col(text_column).alias("text"))
     runs = stored(texts.mapInArrow(window_runs(length), "_row long, _alt int, gram long, start int, stop int, places int"), "window-runs")
@@ -240,8 +279,13 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str =
         .repartition("gram", "share").sortWithinPartitions("gram", "share")
         .mapInArrow(sort_runs(length, buckets), "_row long, _alt int, start int, stop int, bucket int, windows binary"), "repeats")
     met = found.where("bucket is not null").groupBy("bucket").applyInArrow(meet(length), "_row long, _alt int, start int, stop int")
-    spans = (found.where("bucket is null").select("_row", "_alt", "start", "stop").union(met).groupBy("_row", "_alt")
-             .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+    by_text = lambda spans: spans.groupBy("_row", "_alt").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = by_text(found.where("bucket is null").select("_row", "_alt", "start", "stop").union(met))
+    if words:
+        windows = stored(texts.join(spans, ["_row", "_alt"]).mapInArrow(
+            word_windows(words), "_row long, _alt int, start int, stop int, digest long, check long"), "word-windows")
+        again = windows.groupBy("digest", "check").count().where("count > 1")
+        spans = by_text(windows.join(again, ["digest", "check"], "left_semi"))
     return with_columns(
         rows.withColumn("_text", F.col(text_column)).join(spans, ["_row", "_alt"], "left"), cut_out,
         "kept binary, kept_text string, n_removed long, n_spans long", lambda batches: slices(batches, "_text"),

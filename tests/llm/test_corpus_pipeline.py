@@ -34,3 +34,12 @@ def test_null_and_repeated_ids(spark):
     assert sorted(r.text for r in left.collect()) == texts
     same = corpus_pipeline.mixed(spark, docs, None)
     assert sorted(map(str, map(tuple, same.collect()))) == sorted(map(str, rows))
+
+
+def test_repeated_passages_are_measured_in_words(spark):
+    passage = lambda name, n: " ".join(f"{name}{chr(97 + i % 26)}{'xyz'[i // 26]}" for i in range(n))
+    short, long = passage("q", 50), passage("", 51)
+    texts = [f"one {long} two", f"three {long} four", f"five {short} six", f"seven {short} eight", long]
+    docs = spark.createDataFrame([(i, t, "en", "web", 9) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.without_repeated_passages(spark, docs, None).collect()}
+    assert left == {0: "one two", 1: "three four", 2: texts[2], 3: texts[3]}
