@@ -1,11 +1,15 @@
 """Score texts with a hashed maximum-entropy language model.
 
-Each word belongs to a class given by its last bytes. The model is the product
-of two factors: the class given the two words before it, a softmax over the
-weights of three hashed features (previous word, the word before it with one
-skipped, and both), and the word given its class, by add-one counts. All counts
-cover every training text. The weights are fitted by gradient steps; each task
-adds up the gradient of its share of the class histories.
+A word is found by a path of binary decisions: six lead to its class, given by
+its last bytes, and the others to one of the groups of words within the class.
+Each decision is a logistic model that starts from the corpus counts of both
+sides and adds the weights of four features: the previous word, the word before
+it, both together, and the previous word's class. A word within its group
+follows add-one counts. All counts and weights cover every training text.
+
+Features share a table of weights by hash; it grows with the corpus up to
+``1 << MOST_BITS`` weights. Each gradient step adds up the gradients of all
+training tokens by feature.
 
 Texts are encoded once into chunks that know each of their distinct words by a
 64-bit hash. For counting, a chunk sends every distinct word once, to the bucket
@@ -32,13 +36,18 @@ from jsonloom.llm.texthash import BYTE_VALUES, SpanHash, joined, lowered, mix, s
 
 CLASSES, END_CLASS, START_CLASS = 64, 0, 1
 ENDING = 3
-FEATURES = 4096
-STEPS = 20
-SHARES = 4  # tasks of a gradient step; each sends 4 MB to the driver
-PRIOR = 10.0  # pull towards zero, so that rare histories stay close to the overall class shares
+DEPTH = 12  # decisions on the way to a group; the first six name the class
+GROUPS = 1 << DEPTH
+LINE = 4  # levels of decisions whose weights lie next to each other
+LEAST_BITS, MOST_BITS = 16, 23
+BLOCK = 1 << 16
+STEPS = 2  # more of them fit the training texts better and others worse
+SHARE_TOKENS = 8_000_000  # training tokens of a gradient task; each task sends one table of weights
+PRIOR = 5.0  # pull towards zero, so that rare features stay close to the corpus counts
+SLICE_TOKENS = 1 << 14
 CHUNK_TOKENS = 2_000_000
 BUCKET_WORDS = 1_000_000
-END = np.uint64(1)
+END, START = np.uint64(1), np.uint64(2)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,14 +109,20 @@ def send_words(buckets: int):
     return run
 
 
+def groups(names: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The group of each word; its bits are the decisions that lead there."""
+    within = GROUPS // CLASSES
+    return classes.astype(np.int64) * within + (mix(names) % np.uint64(within)).astype(np.int64)
+
+
 def count_words(table: pa.Table) -> pa.Table:
-    """Corpus counts for each chunk's words of one bucket, and the bucket's totals by class."""
+    """Corpus counts for each chunk's words of one bucket, and the bucket's totals by group."""
     names, classes, learned = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (
         ("names", np.uint64), ("classes", np.uint8), ("learned", np.int32)))
     known, first, at = np.unique(names, return_index=True, return_inverse=True)
     counts = np.bincount(at, learned, len(known)).astype(np.int64)
-    kind = classes[first]
-    totals = np.r_[np.bincount(kind, counts, CLASSES), np.bincount(kind, counts > 0, CLASSES)].astype(np.int64)
+    kind = groups(known, classes[first])
+    totals = np.r_[np.bincount(kind, counts, GROUPS), np.bincount(kind, counts > 0, GROUPS)].astype(np.int64)
     ends = np.cumsum([0] + [len(v) // 8 for v in table.column("names").to_pylist()])
     n = table.num_rows
     return pa.table({"chunk": table.column("chunk"), "bucket": table.column("bucket"),
@@ -115,88 +130,123 @@ def count_words(table: pa.Table) -> pa.Table:
                      "totals": pa.array([totals.tolist()] + [None] * (n - 1), pa.list_(pa.int64()))})
 
 
-def histories(classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each token, the classes of the two tokens before it, as one number."""
+def contexts(names: np.ndarray, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of the four features that hold before each token."""
     first = np.cumsum(sizes) - sizes
-    one = np.r_[np.uint8(START_CLASS), classes[:-1]]
-    one[first] = START_CLASS
-    two = np.r_[np.uint8(START_CLASS), one[:-1]]
-    two[first] = START_CLASS
-    return one.astype(np.int64) * CLASSES + two
-
-
-def count_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each class follows each history in the training texts of a task."""
-    total = np.zeros(CLASSES ** 3, np.int64)
-    for batch in batches:
-        for i in range(batch.num_rows):
-            kinds, at, sizes, train = (np.frombuffer(batch.column(c)[i].as_py(), t) for c, t in (
-                ("classes", np.uint8), ("tokens", np.int32), ("sizes", np.int64), ("train", bool)))
-            classes = kinds[at]
-            learned = np.repeat(train, sizes)
-            total += np.bincount((histories(classes, sizes) * CLASSES + classes)[learned], minlength=len(total))
-    cell = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(cell // CLASSES), pa.array(cell % CLASSES), pa.array(total[cell])], ["history", "class", "n"])
-
-
-def active(history: np.ndarray) -> np.ndarray:
-    """The three features of each history."""
-    one, two = history // CLASSES, history % CLASSES
-    both = mix(history.astype(np.uint64)) % np.uint64(FEATURES - 2 * CLASSES) + np.uint64(2 * CLASSES)
-    return np.stack([one, CLASSES + two, both.astype(np.int64)], axis=1)
-
-
-def class_chances(weights: np.ndarray, bias: np.ndarray, history: np.ndarray) -> np.ndarray:
-    """Log probability of each class after each history."""
-    raw = bias + weights[active(history)].sum(axis=1)
-    raw -= raw.max(axis=1, keepdims=True)
-    return raw - np.log(np.exp(raw).sum(axis=1, keepdims=True))
-
-
-def fit(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and bias of the class model from (history, class, n), at most ``CLASSES ** 3`` rows."""
-    bias = np.ones(CLASSES)
-    for r in counts.groupBy("class").agg(F.sum("n").alias("n")).collect():
-        bias[r["class"]] += r["n"]
-    bias = np.log(bias / bias.sum())
-    shares = stored(counts.repartition(SHARES).sortWithinPartitions("history"), "histories")
-    weights = np.zeros((FEATURES, CLASSES))
-    for _ in range(STEPS):
-        def gradient(batches: Iterator[pa.RecordBatch], weights=weights) -> Iterator[pa.RecordBatch]:
-            seen, expected = np.zeros_like(weights), np.zeros_like(weights)
-            for batch in batches:
-                history, at = np.unique(batch.column("history").to_numpy(), return_inverse=True)
-                n = np.zeros((len(history), CLASSES))
-                np.add.at(n, (at, batch.column("class").to_numpy()), batch.column("n").to_numpy())
-                chance = np.exp(class_chances(weights, bias, history)) * n.sum(axis=1, keepdims=True)
-                for feature in active(history).T:
-                    np.add.at(seen, feature, n)
-                    np.add.at(expected, feature, chance)
-            yield pa.RecordBatch.from_arrays([pa.array([seen.tobytes()]), pa.array([expected.tobytes()])], ["seen", "expected"])
-        seen, expected = np.zeros_like(weights), np.zeros_like(weights)
-        for r in shares.mapInArrow(gradient, "seen binary, expected binary").collect():
-            seen += np.frombuffer(r["seen"]).reshape(weights.shape)
-            expected += np.frombuffer(r["expected"]).reshape(weights.shape)
-        weights = weights + np.clip((seen - expected - PRIOR * weights) / (expected + PRIOR), -1, 1) / 2
-    return weights.astype(np.float32), bias
-
-
-def score_chunks(weights: np.ndarray, bias: np.ndarray, totals: np.ndarray):
+
+    def before(values: np.ndarray, start) -> np.ndarray:
+        moved = np.r_[values[:1], values[:-1]]
+        moved[first] = start
+        return moved
+
+    one = before(names, START)
+    two = before(one, START)
+    kind = before(classes, START_CLASS).astype(np.uint64)
+    found = [mix(v + np.uint64(i << 56)) for i, v in enumerate((one, two, one * np.uint64(3) + mix(two), kind))]
+    return np.stack([(v >> np.uint64(32)).astype(np.uint32) for v in found])
+
+
+class Paths:
+    """The decisions that lead to each group, and their chances by corpus counts alone."""
+
+    def __init__(self, totals: np.ndarray):
+        mass = (totals[:GROUPS] + totals[GROUPS:] + 1).astype(np.float64)
+        group = np.arange(GROUPS)
+        keys, places, sides, known = [], [], [], []
+        for level in range(DEPTH):
+            sums = mass.reshape(2 << level, -1).sum(axis=1)
+            taken = group >> (DEPTH - level - 1)
+            top = level - level % LINE
+            root = group >> (DEPTH - top) | 1 << top
+            keys.append(mix(root.astype(np.uint64)) >> np.uint64(32))
+            places.append(taken >> 1 & (1 << level - top) - 1 | 1 << level - top)
+            sides.append(2 * (taken & 1) - 1)
+            known.append(np.log(sums[taken] / sums[taken ^ 1]))
+        self.keys, self.places = np.stack(keys[::LINE]).astype(np.uint32), np.stack(places).astype(np.intp)
+        self.sides, self.known = (np.stack(v).astype(np.float32) for v in (sides, known))
+
+    def slots(self, context: np.ndarray, group: np.ndarray, bits: int) -> np.ndarray:
+        """Places in the table of weights: features by decisions by tokens.
+
+        The decisions of ``LINE`` levels in a row lie next to each other.
+        """
+        lines = ((context[:, None] ^ self.keys.take(group, axis=1)) * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits + LINE)
+        return np.repeat(lines.astype(np.intp) << LINE, LINE, axis=1)[:, :DEPTH] | self.places.take(group, axis=1)
+
+    def odds(self, weights: np.ndarray, slots: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """Log odds of the right side at each decision."""
+        return self.known.take(group, axis=1) + self.sides.take(group, axis=1) * weights.take(slots).sum(axis=0)
+
+
+def add_gradients(paths: Paths, weights: np.ndarray, curved: bool):
+    """Sums by feature over the training tokens of a task: the gradient, or with ``curved`` the curvature as well."""
+    bits = len(weights).bit_length() - 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((1 + curved, len(weights)), np.float32)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                names, kinds, at, sizes, train = (np.frombuffer(batch.column(c)[i].as_py(), t) for c, t in (
+                    ("names", np.uint64), ("classes", np.uint8), ("tokens", np.int32), ("sizes", np.int64), ("train", bool)))
+                learned = np.flatnonzero(np.repeat(train, sizes))
+                context, group = contexts(names[at], kinds[at], sizes)[:, learned], groups(names, kinds)[at[learned]]
+                for s in range(0, len(group), SLICE_TOKENS):
+                    part = group[s:s + SLICE_TOKENS]
+                    slots = paths.slots(context[:, s:s + SLICE_TOKENS], part, bits)
+                    wrong = 1 / (1 + np.exp(paths.odds(weights, slots, part)))
+                    for total, value in zip(sums, (paths.sides.take(part, axis=1) * wrong, wrong * (1 - wrong))):
+                        for feature in slots:
+                            np.add.at(total, feature.ravel(), value.ravel())
+        for b in range(0, len(weights), BLOCK):
+            if sums[:, b:b + BLOCK].any():
+                yield pa.RecordBatch.from_arrays([pa.array([b]), pa.array([sums[:, b:b + BLOCK].tobytes()], pa.binary())], ["block", "sums"])
+    return run
+
+
+def add_blocks(table: pa.Table) -> pa.Table:
+    """The sums of one block over all tasks."""
+    total = sum(np.frombuffer(v.as_py(), np.float32).astype(np.float64) for v in table.column("sums"))
+    return pa.table({"block": table.column("block")[:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+
+def fit(chunks: DataFrame, paths: Paths, train_tokens: int) -> np.ndarray:
+    """The table of weights that the training tokens teach."""
+    size = 1 << min(max(train_tokens.bit_length() - 2, LEAST_BITS), MOST_BITS)
+    shares = chunks.select("names", "classes", "tokens", "sizes", "train").coalesce(4 + train_tokens // SHARE_TOKENS)
+    weights, curvature = np.zeros(size, np.float32), np.zeros(size, np.float32)
+    for step in range(STEPS):
+        gradient = np.zeros(size, np.float32)
+        sums = shares.mapInArrow(add_gradients(paths, weights, step == 0), "block long, sums binary")
+        for r in sums.groupBy("block").applyInArrow(add_blocks, "block long, sums binary").collect():
+            found = np.frombuffer(r["sums"], np.float32).reshape(-1, BLOCK)
+            gradient[r["block"]:r["block"] + BLOCK] = found[0]
+            if step == 0:
+                curvature[r["block"]:r["block"] + BLOCK] = found[1]
+        weights = weights + np.clip((gradient - PRIOR * weights) / (curvature + PRIOR), -2, 2) * np.float32(0.7)
+    return weights
+
+
+def score_chunks(paths: Paths, weights: np.ndarray, totals: np.ndarray):
     """Scores of the texts of each chunk."""
-    train_tokens, distinct = int(totals[:CLASSES].sum()), int(totals[CLASSES:].sum())
-    inside = np.log10(totals[:CLASSES] + totals[CLASSES:] + 1)
+    train_tokens, distinct = int(totals[:GROUPS].sum()), int(totals[GROUPS:].sum())
+    inside = np.log10(totals[:GROUPS] + totals[GROUPS:] + 1)
+    bits = len(weights).bit_length() - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chances = class_chances(weights, bias, np.arange(CLASSES ** 2)).ravel() / np.log(10)
         for batch in batches:
             for i in range(batch.num_rows):
-                kinds, at, sizes = (np.frombuffer(batch.column(c)[i].as_py(), t) for c, t in (
-                    ("classes", np.uint8), ("tokens", np.int32), ("sizes", np.int64)))
+                names, kinds, at, sizes = (np.frombuffer(batch.column(c)[i].as_py(), t) for c, t in (
+                    ("names", np.uint64), ("classes", np.uint8), ("tokens", np.int32), ("sizes", np.int64)))
                 counts = np.frombuffer(b"".join(r["counts"] for r in sorted(batch.column("replies")[i].as_py(), key=lambda r: r["bucket"])), np.int64)
-                classes, first = kinds[at], np.cumsum(sizes) - sizes
+                context, group = contexts(names[at], kinds[at], sizes), groups(names, kinds)
                 alone = np.log10(counts + 1)
+                score, group = (alone - inside[group])[at], group[at]
+                for s in range(0, len(at), SLICE_TOKENS):
+                    part = group[s:s + SLICE_TOKENS]
+                    odds = paths.odds(weights, paths.slots(context[:, s:s + SLICE_TOKENS], part, bits), part)
+                    score[s:s + SLICE_TOKENS] -= np.log1p(np.exp(-odds)).sum(axis=0) / np.log(10)
+                first = np.cumsum(sizes) - sizes
                 add = lambda v: np.add.reduceat(v, first)
-                score = chances[histories(classes, sizes) * CLASSES + classes] + (alone - inside[kinds])[at]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("ids")[i].values, pa.array(sizes), pa.array(add((counts > 0)[at].astype(np.int64))),
                      pa.array(np.full(len(sizes), train_tokens)), pa.array(add((alone - np.log10(train_tokens + distinct + 1))[at])),
@@ -219,14 +269,14 @@ def score_texts(df: DataFrame, id_column: str = "doc_id", text_column: str = "te
     sent = chunks.select("chunk", "names", "classes", "learned").mapInArrow(
         send_words(buckets), "bucket int, chunk long, names binary, classes binary, learned binary")
     replies = stored(sent.groupBy("bucket").applyInArrow(count_words, "chunk long, bucket int, counts binary, totals array<long>"), "word-counts")
-    totals = np.zeros(2 * CLASSES, np.int64)
+    totals = np.zeros(2 * GROUPS, np.int64)
     for r in replies.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("n")).collect():
         totals[r["pos"]] = r["n"]
-    followed = chunks.select("classes", "tokens", "sizes", "train").mapInArrow(count_histories, "history long, class long, n long")
-    weights, bias = fit(followed.groupBy("history", "class").agg(F.sum("n").alias("n")))
+    paths = Paths(totals)
+    weights = fit(chunks, paths, int(totals[:GROUPS].sum()))
     answered = replies.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "counts")).alias("replies"))
-    return (chunks.select("chunk", "ids", "classes", "tokens", "sizes").join(answered, "chunk")
-            .mapInArrow(score_chunks(weights, bias, totals),
+    return (chunks.select("chunk", "ids", "names", "classes", "tokens", "sizes").join(answered, "chunk")
+            .mapInArrow(score_chunks(paths, weights, totals),
                         "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 

@@ -36,10 +36,21 @@ def test_counts_equal_plain_python_and_the_model_beats_them(spark, data_dir, mon
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
-def test_class_chances_add_up_to_one():
+def test_group_chances_add_up_to_one():
     rng = np.random.default_rng(1)
-    chance = np.exp(lm.class_chances(rng.normal(size=(lm.FEATURES, lm.CLASSES)), np.zeros(lm.CLASSES), np.arange(50)))
-    assert np.allclose(chance.sum(axis=1), 1)
+    paths, group = lm.Paths(rng.integers(0, 99, 2 * lm.GROUPS)), np.arange(lm.GROUPS)
+    weights = rng.normal(size=1 << lm.LEAST_BITS).astype(np.float32)
+    for context in rng.integers(0, 1 << 32, (50, 4), dtype=np.uint32):
+        slots = paths.slots(np.repeat(context[:, None], lm.GROUPS, axis=1), group, lm.LEAST_BITS)
+        assert np.isclose((1 / (1 + np.exp(-paths.odds(weights, slots, group).astype(float)))).prod(axis=0).sum(), 1, atol=1e-4)
+
+
+def test_words_with_the_same_ending_are_different_contexts(spark):
+    taught = [(i, text, True) for i, text in enumerate(["redone sable", "undone table"] * 100)]
+    asked = ["redone sable", "redone table", "undone table", "undone sable"]
+    df = spark.createDataFrame(taught + [(1000 + i, text, False) for i, text in enumerate(asked)], "doc_id long, text string, train boolean")
+    score = {r.id - 1000: r.score for r in lm.score_texts(df).collect()}
+    assert score[0] > score[1] + 0.3 and score[2] > score[3] + 0.3
 
 
 def test_odd_rows(spark):
