@@ -10,6 +10,8 @@ their number, then role and text, nulls first. Null roles and texts count as
 empty. If one side continues the other, or both are equal, the completion that
 has nothing left is empty. A pair that lacks a side gets an empty prompt and an
 empty completion for it. Rows with a null pair make up one pair of their own.
+A turn that does not say which side it is on raises, since either guess could
+train on the wrong side.
 """
 
 from __future__ import annotations
@@ -37,7 +39,8 @@ def format_preferences(turns: DataFrame, pair_column: str = "pair_id", chosen_co
     """
     said = F.struct(F.col(turn_column).alias("turn"), F.coalesce(role_column, F.lit("")).alias("role"),
                     F.coalesce(text_column, F.lit("")).alias("text"))
-    side = lambda chosen: F.transform(F.sort_array(F.collect_set(F.when(F.col(chosen_column) == chosen, said))),
+    preferred = F.coalesce(F.col(chosen_column), F.raise_error(F.lit(f"a turn has no value in {chosen_column}")).cast("boolean"))
+    side = lambda chosen: F.transform(F.sort_array(F.collect_set(F.when(preferred == chosen, said))),
                                       lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
     both = turns.groupBy(F.col(pair_column)).agg(side(True).alias("_yes"), side(False).alias("_no"))
     shorter = F.least(F.size("_yes"), F.size("_no"))

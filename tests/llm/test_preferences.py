@@ -1,3 +1,6 @@
+import pytest
+from pyspark.errors import PySparkException
+
 from jsonloom.llm.preferences import format_preferences
 
 # Made-up chat turns: (pair, chosen, turn, role, text)
@@ -22,3 +25,10 @@ def test_prompt_is_rendered_once_and_completions_are_masked(spark):
     assert (got[None].chosen, got[None].rejected) == ("", "[user]z/")
     assert [p.trained for p in got[None].rejected_parts] == [False, False]
     assert format_preferences(df.limit(0)).count() == 0
+
+
+def test_turns_of_neither_side_raise(spark):
+    # Made-up chat turns
+    df = spark.createDataFrame([(1, True, 0, "user", "Hi"), (1, None, 1, "assistant", "Hello")], "pair_id long, chosen boolean, turn long, role string, text string")
+    with pytest.raises(PySparkException, match="no value in chosen"):
+        format_preferences(df).collect()
