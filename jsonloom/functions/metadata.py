@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jsonloom.functions import jsonvalue as jv
+
 # The metadata field names, in record order (the last one is the integer
 # ``data_state``).  Case matters: ``fbId_source`` has a capital I.
 TEXT_FIELDS = (
@@ -38,8 +40,9 @@ def state_value(value: Column) -> Column:
     return F.coalesce(as_int, F.lit(0)).cast("int")
 
 
-def metadata_columns(doc: Column) -> list[Column]:
-    """The 25 metadata columns read from a ``MAP<STRING, VARIANT>`` document."""
-    cols = [doc.getItem(f).cast("string").alias(f) for f in TEXT_FIELDS]
+def metadata_columns(doc: Column, quoted: Column | None = None) -> list[Column]:
+    """The 25 metadata columns read from a ``MAP<STRING, VARIANT>`` document.
+    ``quoted`` is the document parsed with quoted numbers, where it was."""
+    cols = [jv.member_text(doc.getItem(f), quoted, f).alias(f) for f in TEXT_FIELDS]
     cols.append(state_value(doc.getItem(STATE_FIELD)).alias(STATE_FIELD))
     return cols

@@ -12,6 +12,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jsonloom.functions import jsonvalue as jv
+
 # Formats of the stamps written into every document.
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -50,12 +52,13 @@ def date_stamp(now=None) -> Column:
     return F.date_format(clock(now), DATE_FORMAT)
 
 
-def md5_copy(doc: Column) -> Column:
-    """``c_md5`` as text (NULL when absent or JSON null); no hash is computed."""
-    return doc.getItem(MD5_FIELD).cast("string")
+def md5_copy(doc: Column, quoted: Column | None = None) -> Column:
+    """``c_md5`` as text (NULL when absent or JSON null); no hash is computed.
+    ``quoted`` is the document parsed with quoted numbers, where it was."""
+    return jv.member_text(doc.getItem(MD5_FIELD), quoted, MD5_FIELD)
 
 
-def enrich(doc: Column, now=None) -> Column:
+def enrich(doc: Column, now=None, quoted: Column | None = None) -> Column:
     """The enriched document as ``MAP<STRING, VARIANT>``.
 
     Drops top-level JSON nulls, sets ``c_md5_source`` to ``c_md5`` as text
@@ -65,7 +68,7 @@ def enrich(doc: Column, now=None) -> Column:
     """
     owned = F.array(*[F.lit(f) for f in STAMPED_FIELDS])
     kept = F.map_filter(doc, lambda k, v: ~F.is_variant_null(v) & ~F.array_contains(owned, k))
-    md5 = F.map_filter(F.create_map(F.lit(MD5_COPY_FIELD), md5_copy(doc).cast("variant")),
+    md5 = F.map_filter(F.create_map(F.lit(MD5_COPY_FIELD), md5_copy(doc, quoted).cast("variant")),
                        lambda k, v: v.isNotNull())
     ts = time_stamp(now).cast("variant")
     stamps = F.create_map(F.lit(CREATE_TIME_FIELD), ts, F.lit(UPDATE_TIME_FIELD), ts,

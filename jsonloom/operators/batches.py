@@ -29,7 +29,7 @@ def line_payloads(lines: DataFrame, *, now=None, on_error: str = "drop",
     document as compact JSON, NULL for bad lines and hits without one."""
     parsed = hits.parse_hits(lines, on_error=on_error, value=value, keep_bad=True)
     docs = hits.enrich_documents(hits.unwrap_source(parsed), now)
-    return (docs.withColumn("json", jv.serialize(F.col(hits.DOC))).drop(hits.DOC)
+    return (docs.withColumn("json", jv.serialize(F.col(hits.DOC))).drop(hits.DOC, hits.QUOTED)
             .withColumn("batch_no", batch_number("line_no", batch_size)))
 
 

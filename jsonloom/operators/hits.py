@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from jsonloom.functions import jsonvalue as jv
 from jsonloom.functions import stamps
 
-ON_ERROR_MODES = ("fail", "drop")
+ON_ERROR_MODES = ("fail", "drop", "set_aside")
 
 HIT = "hit"
 DOC = "doc"
+QUOTED = "quoted_doc"  # the document parsed with quoted numbers, where their text counts; else NULL
 LINE_KIND = "line_kind"
 LINEAGE = ("path", "line_no", "partition", "offset")
 
@@ -58,6 +59,9 @@ def bad_line_position(error: Exception) -> tuple[str, int] | None:
     return (found[1], int(found[2])) if found else None
 
 
+MD5_TEXT = jv.respelled(stamps.MD5_FIELD)
+
+
 def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``line_kind`` (blank / not_json / not_object / object) and ``hit``.
 
@@ -69,27 +73,32 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def parse_hits(lines: DataFrame, *, on_error: str = "fail", value: str = "value",
-               keep_bad: bool = False, keep_text: bool = False) -> DataFrame:
+               keep_bad: bool = False, keep_text: bool = False, number_text=MD5_TEXT) -> DataFrame:
     """Parse each line into a schemaless hit (VARIANT column ``hit``).
 
     ``on_error="fail"`` raises on the first line that is not one JSON object
     (the job then writes nothing); ``"drop"`` skips such lines, or, with
     ``keep_bad=True``, keeps them with a NULL ``hit`` (for per-line counts).
+    An object beyond the parser's limits raises in both modes, since it is a
+    good line; ``"set_aside"`` skips it, too, for jobs that store every line
+    which :func:`quality.quarantine_bad_lines` lists.
+    Where ``number_text`` holds for the document, the hit is parsed once more
+    with quoted numbers (column ``quoted_doc``), so that they keep their text.
     The raw text column is dropped once parsed unless ``keep_text``: later
     steps pass whole rows through generators, where unused columns are not
     pruned, and the raw line is the widest column.
     """
     _check_mode(on_error)
     df = classify_lines(lines, value)
-    if not keep_text:
-        df = df.drop(value)
     good = F.col(LINE_KIND) == jv.OBJECT
-    if on_error == "fail":
-        df = df.withColumn(LINE_KIND, F.when(good, F.col(LINE_KIND))
+    if on_error != "set_aside":
+        skipped = good if on_error == "fail" else F.col(LINE_KIND).isNull() | (F.col(LINE_KIND) != jv.BEYOND_LIMIT)
+        df = df.withColumn(LINE_KIND, F.when(skipped, F.col(LINE_KIND))
                            .otherwise(_bad_line_error(F.col(LINE_KIND), df.columns).cast("string")))
-    if keep_bad:
-        return df.withColumn(HIT, F.when(good, F.col(HIT))).drop(LINE_KIND)
-    return keep_where(df, good).drop(LINE_KIND)
+    df = jv.fence(df.withColumn(HIT, F.when(good, F.col(HIT)))) if keep_bad else keep_where(df, good)
+    quoted = F.try_parse_json(jv.quote_numbers(jv.strip_bom(F.col(value))))
+    df = df.withColumn(QUOTED, F.when(number_text(F.try_variant_get(F.col(HIT), "$._source", "variant")), quoted))
+    return df.drop(LINE_KIND) if keep_text else df.drop(LINE_KIND, value)
 
 
 def hit_envelope(hits: DataFrame) -> DataFrame:
@@ -103,10 +112,11 @@ def hit_envelope(hits: DataFrame) -> DataFrame:
     return df.withColumn("source_kind", jv.kind_of(src))
 
 
-def unwrap_source(hits: DataFrame) -> DataFrame:
+def unwrap_source(hits: DataFrame, number_text=MD5_TEXT, *, on_error: str = "fail") -> DataFrame:
     """Replace each hit by its ``_source`` document (``doc``, a
     ``MAP<STRING, VARIANT>``), or NULL when it has none.  Drops the envelope."""
-    return jv.with_hit_document(hits, HIT, DOC).drop(HIT)
+    inner = "__jl_inner_outcome" if on_error == "set_aside" else None
+    return jv.with_hit_document(hits, HIT, DOC, QUOTED, number_text, inner).drop(HIT, "__jl_inner_outcome")
 
 
 def drop_null(docs: DataFrame) -> DataFrame:
@@ -126,7 +136,7 @@ def copy_field(docs: DataFrame, source: str = stamps.MD5_FIELD,
                target: str = stamps.MD5_COPY_FIELD) -> DataFrame:
     """Copy member ``source`` into ``target`` as text (numbers as JSON text),
     replacing any older ``target``; absent or null ``source`` removes it."""
-    text = F.col(DOC).getItem(source).cast("string")
+    text = jv.member_text(F.col(DOC).getItem(source), F.col(QUOTED), source)
     return docs.withColumn(DOC, put_member(F.col(DOC), target, text.cast("variant")))
 
 
@@ -146,7 +156,7 @@ def stamp_load_date(docs: DataFrame, now=None) -> DataFrame:
 def enrich_documents(docs: DataFrame, now=None) -> DataFrame:
     """All enrichment in one map rewrite: drop top-level JSON nulls, copy
     ``c_md5``, stamp the times and the load date."""
-    return docs.withColumn(DOC, stamps.enrich(F.col(DOC), now))
+    return docs.withColumn(DOC, stamps.enrich(F.col(DOC), now, F.col(QUOTED)))
 
 
 def serialize_json(docs: DataFrame, out: str = "json") -> DataFrame:
@@ -155,9 +165,10 @@ def serialize_json(docs: DataFrame, out: str = "json") -> DataFrame:
     return docs.withColumn(out, jv.serialize(jv.drop_top_level_nulls(F.col(DOC))))
 
 
-def documents(lines: DataFrame, *, on_error: str = "fail", value: str = "value") -> DataFrame:
+def documents(lines: DataFrame, *, on_error: str = "fail", value: str = "value", number_text=MD5_TEXT) -> DataFrame:
     """Lines to their documents: parse, unwrap and drop hits without one."""
-    return drop_null(unwrap_source(parse_hits(lines, on_error=on_error, value=value)))
+    return drop_null(unwrap_source(parse_hits(lines, on_error=on_error, value=value, number_text=number_text), number_text,
+                                   on_error=on_error))
 
 
 def enriched_documents(lines: DataFrame, *, now=None, on_error: str = "fail",
@@ -173,4 +184,4 @@ def enriched_documents(lines: DataFrame, *, now=None, on_error: str = "fail",
                 .withColumn(stamps.CREATE_TIME_FIELD, m.getItem(stamps.CREATE_TIME_FIELD).cast("string"))
                 .withColumn(stamps.UPDATE_TIME_FIELD, m.getItem(stamps.UPDATE_TIME_FIELD).cast("string"))
                 .withColumn(stamps.LOAD_DATE_FIELD, m.getItem(stamps.LOAD_DATE_FIELD).cast("string"))
-                .withColumn(DOC, jv.serialize(m)))
+                .withColumn(DOC, jv.serialize(m)).drop(QUOTED))

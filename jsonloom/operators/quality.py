@@ -9,7 +9,8 @@ from jsonloom.functions import jsonvalue as jv
 from jsonloom.operators.hits import HIT, LINE_KIND, classify_lines, keep_where
 from jsonloom.functions.jsonvalue import with_hit_document
 
-BAD_KINDS = (jv.BLANK, jv.NOT_JSON, jv.NOT_OBJECT)
+# Objects beyond the parser's limits are listed, too, so that no line is lost.
+BAD_KINDS = (jv.BLANK, jv.NOT_JSON, jv.NOT_OBJECT, jv.BEYOND_LIMIT)
 
 
 def quarantine_bad_lines(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -17,7 +18,8 @@ def quarantine_bad_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
     ``blank`` (only JSON white space and a leading U+FEFF), ``not_json``
     (not exactly one JSON text: truncated, single quotes, trailing text) or
-    ``not_object`` (one JSON text whose root is not an object).  The line's
+    ``not_object`` (one JSON text whose root is not an object).  A JSON text
+    that is too large for the parser is listed as ``beyond_limit``.  The line's
     text is kept exactly as stored.
     """
     df = classify_lines(lines, value)
@@ -29,7 +31,8 @@ def line_outcomes(lines: DataFrame, value: str = "value") -> DataFrame:
     """Add ``outcome``: a bad-line reason, ``no_document`` or ``document``."""
     df = classify_lines(lines, value).drop(value)
     df = with_hit_document(df, HIT, "__jl_doc")
-    outcome = (F.when(F.col(LINE_KIND) != jv.OBJECT, F.col(LINE_KIND))
+    outcome = (F.when(F.col(LINE_KIND) == jv.BEYOND_LIMIT, F.raise_error(F.lit("a line is beyond the limits of the JSON parser")).cast("string"))
+                .when(F.col(LINE_KIND) != jv.OBJECT, F.col(LINE_KIND))
                 .when(F.col("__jl_doc").isNull(), "no_document")
                 .otherwise("document"))
     return df.withColumn("outcome", outcome).drop(LINE_KIND, HIT, "__jl_doc")

@@ -72,8 +72,7 @@ def copy_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     """c_md5 as text and the copied c_md5_source of every document."""
     docs = hits.copy_field(hits.documents(hit_lines(spark, tables_dir), on_error="drop"))
     d = F.col(hits.DOC)
-    return docs.select("path", "line_no",
-                       d.getItem(stamps.MD5_FIELD).cast("string").alias("c_md5"),
+    return docs.select("path", "line_no", stamps.md5_copy(d, F.col(hits.QUOTED)).alias("c_md5"),
                        d.getItem(stamps.MD5_COPY_FIELD).cast("string").alias("c_md5_source"))
 
 

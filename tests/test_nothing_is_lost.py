@@ -28,7 +28,7 @@ def test_last_of_repeated_member_names_counts(spark):
 
 def test_text_beyond_a_parser_limit_raises_with_its_position(spark):
     lines = spark.createDataFrame([("f", 7, '{"_source":{"n":' + "1" * 1200 + "}}")], "path string, line_no long, value string")
-    with pytest.raises(PySparkException, match="limit of the JSON parser, at f:7"):
+    with pytest.raises(PySparkException, match="beyond_limit. at f:7"):
         hits.enriched_documents(lines, on_error="drop").collect()
 
 
