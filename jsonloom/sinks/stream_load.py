@@ -10,8 +10,10 @@ a UTF-8 body, its label and the headers ``format: json``,
   a second load of the same batch; a replay reports ``Label Already Exists``
   with the finished job, which counts as loaded.
 * Before a batch is sent its outcome is looked up in a marker folder beside
-  the report; a retried task therefore reuses the outcome of an earlier
-  attempt instead of sending the batch again.
+  the report; a retried task, or a run that is started again, therefore reuses
+  the outcome of an earlier attempt instead of sending the batch again.
+* The body is sent only after the server has asked for it (see
+  :mod:`jsonloom.sinks.http_exchange`), so a redirect costs no upload.
 * A 307 (or 308) redirect is followed only to the endpoint's own host or to
   ``allowed_hosts``; credentials never go anywhere else.
 * The password is a :class:`~jsonloom.session.Secret`: it never appears in
@@ -27,6 +29,7 @@ import http.client
 import json
 import sys
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
@@ -37,7 +40,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jsonloom.functions import labels
-from jsonloom.session import Secret, qualified_path
+from jsonloom.session import Secret, path_exists, publish, qualified_path
+from jsonloom.sinks import http_exchange
+from jsonloom.sinks.http_exchange import Response, exchange
 
 FORMAT_HEADERS = {
     "format": "json",
@@ -51,6 +56,7 @@ LINE_COLUMNS = ["run_id", "label", "path", "batch_no", "line_no", "json"]
 NO_LINE = -1  # line number of a row that only names its label
 
 OUTCOME_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("batch_no", T.LongType()),
     T.StructField("line_count", T.LongType()),
@@ -62,44 +68,17 @@ OUTCOME_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
     T.StructField("started_us", T.LongType()),
     T.StructField("finished_us", T.LongType()),
-])
-# Batches assembled from lines also tell their run and the lines that held documents.
-LINE_OUTCOME_SCHEMA = T.StructType([
-    T.StructField("run_id", T.StringType()),
-    *OUTCOME_SCHEMA.fields,
     T.StructField("first_line_no", T.LongType()),
     T.StructField("last_line_no", T.LongType()),
 ])
 NOT_SENT = {"sent": False, "http_status": None, "body": None, "error": None, "started_us": None, "finished_us": None}
 
 
-@dataclass
-class Response:
-    status: int
-    headers: dict
-    body: str
-
-
 # transport(method, url, headers, body, timeout) -> Response; raises OSError
 # when no HTTP answer arrives.
 Transport = Callable[[str, str, dict, bytes, float], Response]
 
 
-def http_transport(method: str, url: str, headers: dict, body: bytes, timeout: float) -> Response:
-    """One request with the standard library; redirects are not followed here."""
-    parts = urlsplit(url)
-    conn_cls = http.client.HTTPSConnection if parts.scheme == "https" else http.client.HTTPConnection
-    conn = conn_cls(parts.hostname, parts.port, timeout=timeout)
-    try:
-        path = parts.path + (f"?{parts.query}" if parts.query else "")
-        conn.request(method, path, body=body, headers=headers)
-        resp = conn.getresponse()
-        text = resp.read().decode("utf-8", errors="replace")
-        return Response(resp.status, {k: v for k, v in resp.getheaders()}, text)
-    finally:
-        conn.close()
-
-
 @dataclass(frozen=True)
 class StreamLoadTarget:
     """Where and how to load: ``endpoint`` like ``http://fe.example:8030``."""
@@ -127,7 +106,7 @@ class StreamLoadTarget:
 
 
 def send(target: StreamLoadTarget, label: str, payload: bytes,
-         transport: Transport = http_transport) -> tuple[int | None, str | None, str | None]:
+         transport: Transport = exchange) -> tuple[int | None, str | None, str | None]:
     """Send one batch; returns ``(http_status, body, error)``."""
     url = target.url()
     headers = target.headers(label)
@@ -162,11 +141,17 @@ class _Markers:
         if self.fs.get_file_info(path).type != self._file:
             return None
         with self.fs.open_input_stream(path) as fh:
-            return json.loads(fh.read().decode("utf-8"))
+            try:
+                return json.loads(fh.read().decode("utf-8"))
+            except ValueError:
+                return None  # cut short: nothing is known of that load
 
     def put(self, label: str, result: dict) -> None:
-        with self.fs.open_output_stream(f"{self.root}/{label}.json") as fh:
+        """Store an outcome under another name first, so that it is there whole or not at all."""
+        draft = f"{self.root}/{label}.{uuid.uuid4().hex}.draft"
+        with self.fs.open_output_stream(draft) as fh:
             fh.write(json.dumps(result).encode("utf-8"))
+        self.fs.move(draft, f"{self.root}/{label}.json")
 
 
 def _send_once(target, transport, markers: _Markers, label: str, payload: bytes) -> dict:
@@ -192,7 +177,7 @@ def _streaming_sender(target: StreamLoadTarget, transport: Transport | None, mar
     """Consume lines sorted by (run_id, label, line_no); emit one outcome per label."""
     def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         markers = _Markers(marker_dir)
-        tr = transport or http_transport
+        tr = transport or exchange
         key, lines, docs, numbers, out = None, 0, [], [], []
 
         def flush():
@@ -216,10 +201,10 @@ def _streaming_sender(target: StreamLoadTarget, transport: Transport | None, mar
                     docs.append(doc)
                     numbers.append(line_no)
             if out:
-                yield _frame(out, LINE_OUTCOME_SCHEMA)
+                yield _frame(out, OUTCOME_SCHEMA)
                 out = []
         if key is not None:
-            yield _frame([flush()], LINE_OUTCOME_SCHEMA)
+            yield _frame([flush()], OUTCOME_SCHEMA)
     return run
 
 
@@ -241,7 +226,7 @@ def _ship_to_workers() -> None:
     this package installed (it still may be; then nothing changes)."""
     from pyspark import cloudpickle
     from jsonloom import session as _session
-    for module in (sys.modules[__name__], labels, _session):
+    for module in (sys.modules[__name__], http_exchange, labels, _session):
         cloudpickle.register_pickle_by_value(module)
 
 
@@ -272,63 +257,22 @@ def load_labelled_lines(line_rows: DataFrame, target: StreamLoadTarget, report_p
                         transport: Transport | None = None, markers: str | None = None) -> DataFrame:
     """The same for rows that carry their own ``run_id`` and ``label``.  A label
     without input lines is reported, too, when one row names it with
-    ``line_no`` :data:`NO_LINE`."""
+    ``line_no`` :data:`NO_LINE`.
+
+    A run that stopped can be started again with the same ``report_path``.
+    Batches whose outcome was recorded are not sent again; those that were on
+    their way go out once more under their old labels, which the warehouse
+    refuses if it has them.  The report appears only when it is complete."""
     spark: SparkSession = line_rows.sparkSession
     _refuse_speculation(spark)
+    if path_exists(spark, report_path):
+        raise ValueError(f"there is a report already: {report_path}")
     rows = (line_rows.select(*LINE_COLUMNS)
             .repartition("run_id", "label")
             .sortWithinPartitions("run_id", "label", "line_no"))
     _ship_to_workers()
     sender = _streaming_sender(target, transport, _marker_uri(spark, report_path, markers))
-    rows.mapInPandas(sender, LINE_OUTCOME_SCHEMA).write.parquet(report_path)
-    return spark.read.parquet(report_path)
-
-
-def _sender(target: StreamLoadTarget, transport: Transport | None, marker_dir: str):
-    """Send packed batch rows (one payload per row); emit one outcome per row."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        markers = _Markers(marker_dir)
-        tr = transport or http_transport
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                base = dict(path=row.path, batch_no=int(row.batch_no), line_count=int(row.line_count),
-                            record_count=int(row.record_count), label=row.label)
-                if row.record_count <= 0:
-                    out.append({**base, **NOT_SENT})
-                else:
-                    result = _send_once(target, tr, markers, row.label, row.payload.encode("utf-8"))
-                    out.append({**base, "sent": True, **result})
-            yield _frame(out, OUTCOME_SCHEMA)
-    return run
-
-
-def load_batches(packed: DataFrame, target: StreamLoadTarget, report_path: str, *,
-                 run_id: str, label_prefix: str = "jsonloom",
-                 transport: Transport | None = None, markers: str | None = None) -> DataFrame:
-    """Send every non-empty packed batch and write one outcome row per batch
-    (``sent`` is false for batches without documents) to ``report_path``.
-
-    ``packed`` has ``path``, ``batch_no``, ``line_count``, ``record_count``
-    and ``payload`` (see :mod:`jsonloom.operators.batches`).  Returns the
-    written outcome table.
-    """
-    spark: SparkSession = packed.sparkSession
-    _refuse_speculation(spark)
-    rows = packed.select("path", "batch_no", "line_count", "record_count", "payload",
-                         labels.batch_label(label_prefix, run_id, F.col("path"), F.col("batch_no")).alias("label"))
-    _ship_to_workers()
-    sender = _sender(target, transport, _marker_uri(spark, report_path, markers))
-    outcomes = rows.mapInPandas(sender, OUTCOME_SCHEMA)
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key, None)
-    # Payloads are large (a batch of documents each); hand them to Python one at a time.
-    spark.conf.set(key, "1")
-    try:
-        outcomes.write.parquet(report_path)
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    written = f"{report_path.rstrip('/')}-unfinished-{uuid.uuid4().hex[:12]}"
+    rows.mapInPandas(sender, OUTCOME_SCHEMA).write.parquet(written)
+    publish(spark, written, report_path)
     return spark.read.parquet(report_path)

@@ -96,3 +96,15 @@ def test_merge_with_another_bucket_count_raises(spark, workdir):
     warehouse.merge_by_key(spark, rows, f"{workdir}/t", key="k", order=["v"], buckets=4)
     with pytest.raises(ValueError, match="buckets"):
         warehouse.merge_by_key(spark, rows, f"{workdir}/t", key="k", order=["v"], buckets=64)
+    many = spark.range(3000).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v"))
+    warehouse.merge_by_key(spark, many, f"{workdir}/u", key="k", order=["v"], buckets=64)
+    with pytest.raises(ValueError, match="buckets"):
+        warehouse.merge_by_key(spark, many, f"{workdir}/u", key="k", order=["v"], buckets=4)
+
+
+def test_repeated_run_replaces_its_own_rows(spark, workdir):
+    with open(f"{workdir}/a.json", "w") as file:
+        file.write(hit("a") + hit("b"))
+    for run_id in ("one", "one", "two"):
+        ingest.ingest_files(spark, f"{workdir}/a.json", f"{workdir}/t", run_id=run_id)
+    assert sorted(r.c_md5_source for r in warehouse.read(spark, f"{workdir}/t").collect()) == ["a", "a", "b", "b"]
