@@ -1,10 +1,12 @@
 """Mix sources to target weights by entropy balancing.
 
 Among all document rates that meet every source's token target, entropy
-balancing picks those nearest to the original corpus. The rates have the form
-``exp(multiplier of the source)``; Newton steps on the convex dual find the
-multipliers, each step over one row of totals per source, in a distributed
-table. Rates are then rounded to whole copies.
+balancing picks those nearest to the original corpus. They have the form
+``exp(m * size)``, at most ``MOST``, with one multiplier ``m`` per source: to grow
+a source, its longer documents are repeated more, and to shrink it, its shorter
+ones are kept. Newton steps on the convex dual find the multipliers of all
+sources together. Each step is one grouped pass over the numbers of documents by
+source and size. Rates are then rounded to whole copies.
 
 Rounding works in strata of about ``STRATUM`` documents of one source, chosen by
 hash. Each stratum gives its larger documents their copies first and lets the
@@ -18,6 +20,7 @@ A source without words has the target 0.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +32,8 @@ from jsonloom.llm.frames import stored
 
 STRATUM = 10_000
 MOST = 3
-NEWTON_STEPS = 30
+NEWTON_STEPS = 60
+CLOSE = 1e-9  # of a source's size
 
 
 def word_count(text: str) -> F.Column:
@@ -59,32 +63,87 @@ def targets(sources: DataFrame) -> DataFrame:
             .drop("_left", "_weights", "_share", "_full", "_level"))
 
 
-def balanced_rates(sources: DataFrame) -> DataFrame:
-    """Add ``rate``, the exponential tilt that gives each source its ``target``.
+def rate_of(size: str, multiplier: str) -> F.Column:
+    """The exponential tilt of a document, at most ``MOST``."""
+    return F.exp(F.least(F.col(size) * F.col(multiplier), F.lit(math.log(MOST))))
 
-    The dual is the sum of ``size * exp(m) - target * m``; each Newton step
-    subtracts its slope over its curvature, at most 1 at a time.
+
+def balanced(sources: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add ``multiplier`` to ``sources``, so that the rates of its documents give each source its ``target``.
+
+    ``sizes`` has the number ``n`` of documents by ``rank`` of the source and
+    ``size``. The slope of the dual is what the rates take beyond the target. A
+    Newton step that leaves the interval known to hold the solution is replaced
+    by its middle. A source whose target is ``MOST`` times its size has no
+    finite solution and gets a null multiplier.
     """
-    gap = "greatest(-1D, least(1D, 1 - target / (source_size * exp(m))))"
-    multiplier = F.expr(f"aggregate(sequence(1, {NEWTON_STEPS}), 0D, (m, i) -> m - {gap})")
-    return sources.withColumn("rate", F.when(F.col("target") > 0, F.exp(multiplier)).otherwise(0.0))
+    open_ = (F.col("target") > 0) & (F.col("target") < MOST * F.col("source_size") * (1 - CLOSE))
+    state = stored(sources.where(open_).select("rank", "target", "source_size", F.lit(0.0).alias("m"), F.lit(None).cast("double").alias("low"),
+                                               F.lit(None).cast("double").alias("high"), F.lit(False).alias("done")), "multipliers")
+    for _ in range(NEWTON_STEPS):
+        rate = rate_of("size", "m")
+        taken = F.col("n") * F.col("size") * rate
+        sums = (sizes.join(state, "rank").groupBy("rank", "target", "source_size", "m", "low", "high").agg(
+            F.sum(taken).alias("taken"), F.sum(F.when(rate < MOST, taken * F.col("size")).otherwise(0.0)).alias("curvature")))
+        gap = F.col("taken") - F.col("target")
+        done = F.abs(gap) <= CLOSE * F.col("source_size")
+        moved = sums.select("rank", "target", "source_size", "m", gap.alias("gap"), "curvature", done.alias("done"),
+                            F.when(gap < 0, F.col("m")).otherwise(F.col("low")).alias("low"),
+                            F.when(gap > 0, F.col("m")).otherwise(F.col("high")).alias("high"))
+        newton = F.when(F.col("curvature") > 0, F.col("m") - F.col("gap") / F.col("curvature"))
+        inside = (newton > F.coalesce("low", F.lit(-math.inf))) & (newton < F.coalesce("high", F.lit(math.inf)))
+        step = F.when(F.col("done"), F.col("m")).when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2)
+        state = stored(moved.select("rank", "target", "source_size", F.coalesce(step, "m").alias("m"), "low", "high", "done"), "multipliers")
+        if state.where("not done").isEmpty():
+            break
+    return sources.join(state.select("rank", F.col("m").alias("multiplier")), "rank", "left")
+
+
+def whole_copies(sizes: list[int], rates: list[float]) -> list[int]:
+    """Each rate rounded up or down, so that the copies take as many words as the rates; largest documents first."""
+    low = [math.floor(r + 1e-9) for r in rates]
+    high = [min(MOST, math.ceil(r - 1e-9)) for r in rates]
+    copies, owed = [], 0.0
+    for size, rate, least, most in zip(sizes, rates, low, high):
+        owed += rate * size
+        copies.append(min(most, max(least, math.floor(owed / size + 0.5))) if size else min(MOST, int(rate + 0.5)))
+        owed -= copies[-1] * size
+    # What the smallest documents could not settle is settled by any that brings it nearer to zero.
+    for i, size in enumerate(sizes):
+        if copies[i] < high[i] and 0 < size < 2 * owed:
+            copies[i], owed = copies[i] + 1, owed - size
+        elif copies[i] > low[i] and 0 < size < -2 * owed:
+            copies[i], owed = copies[i] - 1, owed + size
+    return copies
 
 
 def round_rates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whole copies for rows that arrive by stratum, largest first."""
-    stratum, owed = None, 0.0
+    held: list[pa.RecordBatch] = []
+    stratum, rows = None, 0
+
+    def settled() -> Iterator[pa.RecordBatch]:
+        sizes, rates = ([v for b in held for v in b.column(c).to_pylist()] for c in ("size", "rate"))
+        copies = pa.array(whole_copies(sizes, rates), pa.int32())
+        at = 0
+        for b in held:
+            yield pa.RecordBatch.from_arrays([*b.columns, copies.slice(at, b.num_rows)], [*b.schema.names, "copies"])
+            at += b.num_rows
+
     for batch in batches:
-        copies = []
-        for size, rate, *key in zip(*(batch.column(c).to_pylist() for c in ("size", "rate", "_rank", "_stratum"))):
-            if key != stratum:
-                stratum, owed = key, 0.0
-            owed += rate * size
-            low = int(np.floor(rate + 1e-9))
-            high = min(MOST, int(np.ceil(rate - 1e-9)))
-            copies.append(min(high, max(low, int(np.floor(owed / size + 0.5)))) if size else min(MOST, int(rate + 0.5)))
-            owed -= copies[-1] * size
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in batch.schema.names), pa.array(copies, pa.int32())], [*batch.schema.names, "copies"])
+        keys = np.stack([batch.column(c).to_numpy() for c in ("_rank", "_stratum")])
+        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            if a == b:
+                continue
+            if held and (stratum != tuple(keys[:, a]) or rows > 2 * STRATUM):
+                yield from settled()
+                held, rows = [], 0
+            stratum = tuple(keys[:, a])
+            held.append(batch.slice(a, b - a))
+            rows += b - a
+    if held:
+        yield from settled()
 
 
 def mix_sources(df: DataFrame, weights: tuple[int, ...] = (1, 2, 3), id_column: str = "doc_id",
@@ -100,9 +159,13 @@ def mix_sources(df: DataFrame, weights: tuple[int, ...] = (1, 2, 3), id_column:
     turn = F.array(*map(F.lit, weights))[F.col("rank") % len(weights)]
     sources = (rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_rows"))
                .withColumn("rank", F.row_number().over(by_name) - 1).withColumn("weight", turn))
-    rated = stored(balanced_rates(targets(sources)), "source-rates")
+    sources = stored(targets(sources), "source-targets")
+    named = rows.join(sources.select("rank", F.col("source").alias("_source")), F.col("source").eqNullSafe(F.col("_source")))
+    sizes = stored(named.where("size > 0").groupBy("rank", "size").agg(F.count("*").alias("n")), "source-sizes")
+    rated = stored(balanced(sources, sizes), "source-rates")
+    rate = (F.when(F.col("target") <= 0, 0.0).when(F.col("multiplier").isNull(), float(MOST)).otherwise(rate_of("size", "multiplier")))
     joined = (rows.join(rated.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-              .withColumn("_stratum", F.pmod("_hash", F.ceil(F.col("_rows") / STRATUM)))
+              .withColumn("rate", rate).withColumn("_stratum", F.pmod("_hash", F.ceil(F.col("_rows") / STRATUM)))
               .select("id", "size", "source", "source_size", "target", "rate", F.col("rank").alias("_rank"), "_stratum", "_hash"))
     ordered = joined.repartition("_rank", "_stratum").sortWithinPartitions("_rank", "_stratum", F.desc("size"), "_hash", "id")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered.schema) + ", copies int"

@@ -27,12 +27,29 @@ from jsonloom.llm.texthash import BYTE_VALUES, SpanHash, mix, slices
 
 SPACE = "▁"
 SHORT = 24
-REMEMBERED = 300_000
+REMEMBERED = 100_000
+SLICE = 1 << 20  # bytes of text that are searched together
 FILTER = 1 << 21
 FILTER_SHIFT = np.uint64(64 - 21)
 UNKNOWN_PENALTY = 10.0
 
 
+class Spelling:
+    """The bytes that each id of a model stands for, which is all that decoding needs."""
+
+    def __init__(self, spelled: list[bytes]):
+        self.sizes = np.array([len(b) for b in spelled])
+        self.letters = np.frombuffer(b"".join(spelled), np.uint8)
+        self.first = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, ids: np.ndarray, sizes: np.ndarray) -> list[str]:
+        """The texts of the ids that ``Pieces.encode`` gives."""
+        lengths = self.sizes[ids]
+        raw = ragged(self.letters, self.first[ids], lengths).tobytes()
+        ends = np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(sizes)]].tolist()
+        return [raw[a:b].decode("utf-8", "replace")[1:] for a, b in zip(ends, ends[1:])]
+
+
 class Pieces:
     """The pieces of a model, ready for searching; small enough to send to every task."""
 
@@ -47,15 +64,13 @@ class Pieces:
         self.floor = min(s for s, _ in self.found.values()) - UNKNOWN_PENALTY
         self.longest = max(map(len, self.found))
         self.beginnings = {p[:n] for p in self.found for n in range(1, len(p) + 1)}
-        self.spelled = [b""] * size
+        spelled = [b""] * size
         for b, i in self.bytes.items():
-            self.spelled[i] = bytes([b])
+            spelled[i] = bytes([b])
         for p, (_, i) in self.found.items():
-            self.spelled[i] = p.replace(SPACE, " ").encode()
+            spelled[i] = p.replace(SPACE, " ").encode()
         self.apart = not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.found)
-        self.sizes = np.array([len(b) for b in self.spelled])
-        self.letters = np.frombuffer(b"".join(self.spelled), np.uint8)
-        self.first = np.cumsum(self.sizes) - self.sizes
+        self.spelling = Spelling(spelled)
         pieces = list(self.found)
         spans, starts, stops = spelled_out(pieces)
         names = (spans.prefix[stops] - spans.prefix[starts]) * spans.inverse[starts]
@@ -173,13 +188,6 @@ class Pieces:
         total = np.r_[0, np.cumsum(sizes[word])]
         return ragged(flat, (np.cumsum(sizes) - sizes)[word], sizes[word]), np.diff(total[np.searchsorted(cuts, np.r_[0, ends])])
 
-    def decode(self, ids: np.ndarray, sizes: np.ndarray) -> list[str]:
-        """The texts of the ids that ``encode`` gives."""
-        lengths = self.sizes[ids]
-        raw = ragged(self.letters, self.first[ids], lengths).tobytes()
-        ends = np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(sizes)]].tolist()
-        return [raw[a:b].decode("utf-8", "replace")[1:] for a, b in zip(ends, ends[1:])]
-
 
 def spelled_out(words: list[str]) -> tuple[SpanHash, np.ndarray, np.ndarray]:
     """Hashes over the characters of all words, and where each word starts and stops."""
@@ -207,15 +215,17 @@ def encode(df: DataFrame, pieces: Pieces, text_column: str = "text") -> DataFram
         ids, sizes = pieces.encode(texts.to_pylist())
         missing = np.r_[texts.is_null().to_numpy(zero_copy_only=False), False]
         return {"ids": pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32), mask=missing), pa.array(ids))}
-    return with_columns(df, make, "ids array<int>", lambda batches: slices(batches, text_column, 4 << 20))
+    return with_columns(df, make, "ids array<int>", lambda batches: slices(batches, text_column, SLICE))
 
 
 def decode(df: DataFrame, pieces: Pieces, ids_column: str = "ids") -> DataFrame:
     """``df`` with the ``decoded`` text of each list of ids."""
+    spelling = pieces.spelling
+
     def make(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         column = batch.column(ids_column)
         sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
-        texts = pieces.decode(column.flatten().to_numpy(zero_copy_only=False), sizes)
+        texts = spelling.decode(column.flatten().to_numpy(zero_copy_only=False), sizes)
         return {"decoded": pa.array(texts, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))}
     return with_columns(df, make, "decoded string",
                         lambda batches: (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)))

@@ -6,9 +6,12 @@ shards far from a dense region stay whole when the data grow. The bytes of each
 hash prefix are summed before anything is joined, so a very common key costs one
 row per task.
 
-The hash covers the whole row, and equal rows are told apart by their position
-in the input, so that copies can part too. A row larger than ``max_bytes`` gets
-a shard of its own. Null texts weigh nothing. An empty table gives no shards.
+The first bits come from the row's content alone, so the order and partitioning
+of the input don't matter, and new rows move old ones only where a bucket splits.
+Equal rows differ in the bits after these, taken from their position in the
+input, so that copies can part, too; being equal, it doesn't matter which goes
+where. A row larger than ``max_bytes`` gets a shard of its own. Null texts weigh
+nothing. An empty table gives no shards.
 """
 
 from __future__ import annotations
@@ -19,17 +22,25 @@ from pyspark.sql import functions as F
 from jsonloom.llm.frames import stored
 
 STEP = 10
-BITS = 60
+CONTENT_BITS, COPY_BITS = 50, 30
+BITS = CONTENT_BITS + COPY_BITS
+
+
+def first_bits(value: F.Column, n: int) -> F.Column:
+    """The first ``n`` bits of a 64-bit hash as text."""
+    return F.lpad(F.conv(F.shiftrightunsigned(value, 64 - n).cast("string"), 10, 2), n, "0")
 
 
 def assign_shards(df: DataFrame, id_column: str = "doc_id", size_column: str | None = None,
-                  text_column: str = "text", max_bytes: int = 256 << 20) -> DataFrame:
-    """``(id_column, n_bytes, shard, shard_bytes)`` for each row; ``shard`` is the bucket's hash prefix as bits."""
+                  text_column: str = "text", max_bytes: int = 256 << 20, hashed: list[str] | None = None) -> DataFrame:
+    """``(id_column, n_bytes, shard, shard_bytes)`` for each row; ``shard`` is the bucket's hash prefix as bits.
+
+    The content of a row is what its columns ``hashed`` hold, by default all of them."""
     size = F.col(size_column) if size_column else F.octet_length(text_column)
     rows = stored(df.select(
         F.col(id_column), F.coalesce(size, F.lit(0)).cast("long").alias("n_bytes"),
-        F.lpad(F.conv(F.shiftrightunsigned(F.xxhash64(F.xxhash64(*df.columns), F.monotonically_increasing_id()), 64 - BITS)
-                      .cast("string"), 10, 2), BITS, "0").alias("_bits")), "shard-rows")
+        F.concat(first_bits(F.xxhash64(*sorted(hashed or df.columns)), CONTENT_BITS),
+                 first_bits(F.xxhash64(F.monotonically_increasing_id()), COPY_BITS)).alias("_bits")), "shard-rows")
     full, buckets, depth = rows, None, 0
     while True:
         cells = full.groupBy(F.substring("_bits", 1, depth + STEP).alias("cell")).agg(
@@ -63,7 +74,7 @@ def write_shards(df: DataFrame, path: str, **options) -> None:
     :func:`assign_shards` but for the id column.
     """
     rows = stored(df.drop("shard").withColumn("_row", F.monotonically_increasing_id()), "shard-input")
-    shards = assign_shards(rows, "_row", **options).select("_row", "shard")
+    shards = assign_shards(rows, "_row", hashed=df.drop("shard").columns, **options).select("_row", "shard")
     rows.join(shards, "_row").drop("_row").repartition("shard").write.partitionBy("shard").parquet(path)
 
 

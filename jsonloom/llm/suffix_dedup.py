@@ -14,9 +14,8 @@ sorting every suffix of the corpus:
    share, then sends one digest per distinct window to meet those of the others,
    packed by digest range.
 
-Passages can also be measured in words. The repeats of the fewest bytes that so
-many words fill then say where to look, and only strings of that many whole
-words that occur again are cut.
+Passages can also be measured in words. Each word is then one symbol, a 32-bit
+hash of its bytes, and the same steps run over words instead of bytes.
 
 Null texts count as empty; texts under ``length`` bytes are never cut. Repeated
 rows are repeats of each other. An empty table gives an empty result.
@@ -33,9 +32,9 @@ from pyspark.sql import functions as F
 
 from jsonloom.llm.frames import keyed, stored, with_columns
 from jsonloom.llm.suffixes import Suffixes
-from jsonloom.llm.texthash import BYTE_VALUES, SpanHash, joined, slices, words as words_of
+from jsonloom.llm.texthash import BYTE_VALUES, SpanHash, joined, slices, symbol_values, words as words_of
 
-GRAM = 32
+GRAM, WORD_GRAM = 32, 16  # bytes or words
 PLACE = np.uint64((1 << 31) - 1)  # low bits that hold a gram's position, so that the first of equal grams is the smallest
 SORT_BYTES = 4 << 20
 BUCKET_WINDOWS = 2_000_000
@@ -53,15 +52,32 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[:len(out) - rest], out[rest:]) if rest else out
 
 
-def window_runs(length: int):
+def symbols(column: pa.Array, words: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes or words of all texts in one array, and the offsets between them."""
+    data, offsets = joined(column)
+    return (data.view(np.uint32), offsets // 4) if words else (data, offsets)
+
+
+def word_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as four bytes of hash per word."""
+    for batch in slices(batches, "text"):
+        data, offsets = joined(batch.column("text"))
+        starts, stops, first = words_of(data, offsets)
+        codes = (SpanHash(BYTE_VALUES[data])(starts, stops) >> np.uint64(32)).astype(np.uint32).tobytes()
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("_row"), batch.column("_alt"), pa.array([codes[4 * a:4 * b] for a, b in zip(first, first[1:])], pa.binary())],
+            ["_row", "_alt", "text"])
+
+
+def window_runs(length: int, gram: int, words: bool):
     """Runs of windows with the same smallest gram: (_row, _alt, gram, start, stop) of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            data, offsets = joined(batch.column("text"))
+            data, offsets = symbols(batch.column("text"), words)
             if len(data) < length:
                 continue
-            grams = SpanHash(BYTE_VALUES[data]).grams(GRAM)
-            places = sliding_minimum(grams & ~PLACE | np.arange(len(grams), dtype=np.uint64), length - GRAM + 1) & PLACE
+            grams = SpanHash(symbol_values(data)).grams(gram)
+            places = sliding_minimum(grams & ~PLACE | np.arange(len(grams), dtype=np.uint64), length - gram + 1) & PLACE
             low = grams[places]
             doc = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(low)]
             fits = np.arange(length, len(low) + length) <= offsets[1:][doc]
@@ -78,13 +94,13 @@ def window_runs(length: int):
     return run
 
 
-def run_texts(length: int, group: int):
-    """The bytes of each wanted run, with the share of its gram that sorts it."""
+def run_texts(length: int, group: int, size: int):
+    """The symbols of each wanted run, with the share of its gram that sorts it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             rows: dict[str, list] = {k: [] for k in ("gram", "share", "_row", "_alt", "start", "bytes")}
             for i, runs in enumerate(batch.column("runs").to_pylist()):
-                text, row = batch.column("text")[i].as_py().encode(), batch.column("_row")[i].as_py()
+                text, row = batch.column("text")[i].as_py(), batch.column("_row")[i].as_py()
                 for r in runs:
                     shares = -(-r["n"] // group)
                     rows["gram"].append(r["gram"])
@@ -92,49 +108,51 @@ def run_texts(length: int, group: int):
                     rows["_row"].append(row)
                     rows["_alt"].append(batch.column("_alt")[i].as_py())
                     rows["start"].append(r["start"])
-                    rows["bytes"].append(text[r["start"]:r["stop"] + length - 1])
+                    rows["bytes"].append(text[r["start"] * size:(r["stop"] + length - 1) * size])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(v, t) for v, t in zip(rows.values(), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
                 list(rows))
     return run
 
 
-def confirmed(raw: bytes, data: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
-    """Which pairs of starts really begin ``length`` equal bytes.
+def confirmed(data: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
+    """Which pairs of starts really begin ``length`` equal symbols.
 
-    A pair that follows an equal pair by one byte needs only its last byte compared.
+    A pair that follows an equal pair by one symbol needs only its last one compared.
     """
+    raw, size = data.tobytes(), data.itemsize
+    same = lambda i, j: raw[i * size:(i + length) * size] == raw[j * size:(j + length) * size]
     partner = np.full(len(data) + 1, -2)
     partner[a] = b
     follows = (a > 0) & (partner[a - 1] == b - 1)
     equal = data[a + length - 1] == data[b + length - 1]
     heads = np.flatnonzero(~follows)
-    equal[heads] = [raw[i:i + length] == raw[j:j + length] for i, j in zip(a[heads].tolist(), b[heads].tolist())]
+    equal[heads] = [same(i, j) for i, j in zip(a[heads].tolist(), b[heads].tolist())]
     if not equal.all():
-        equal = np.array([raw[i:i + length] == raw[j:j + length] for i, j in zip(a.tolist(), b.tolist())], bool)
+        equal = np.array([same(i, j) for i, j in zip(a.tolist(), b.tolist())], bool)
     return equal
 
 
-def repeats_among(rows: list[tuple], length: int, buckets: int) -> Iterator[tuple]:
+def repeats_among(rows: list[tuple], length: int, buckets: int, gram_size: int, kind: type) -> Iterator[tuple]:
     """Repeated spans among the runs of whole grams, and digests of windows of shared-out grams."""
+    size = np.dtype(kind).itemsize
     texts: dict[tuple, list[int]] = {}
     for i, r in enumerate(rows):
         texts.setdefault((r[0], r[1], r[5]), []).append(i)
     for (_, _, text), same in texts.items():
         if len(same) > 1:
             for i in same:
-                yield rows[i][2], rows[i][3], rows[i][4], rows[i][4] + len(text), None
+                yield rows[i][2], rows[i][3], rows[i][4], rows[i][4] + len(text) // size, None
     one = [same[0] for same in texts.values()]
-    raw = b"".join(rows[i][5] for i in one)
-    data = np.frombuffer(raw, np.uint8)
-    sizes = np.array([len(rows[i][5]) for i in one])
+    data = np.frombuffer(b"".join(rows[i][5] for i in one), kind)
+    sizes = np.array([len(rows[i][5]) // size for i in one])
     begin = np.cumsum(sizes) - sizes
     count = sizes - length + 1
     run = np.repeat(np.arange(len(one)), count)
     starts = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count) + begin[run]
     suffixes = Suffixes(data, length)
     gram = np.array([rows[i][0] for i in one]).view(np.uint64)
-    grams = suffixes.hash.grams(GRAM)
+    grams = suffixes.hash.grams(gram_size)
     hits = np.flatnonzero(grams == np.repeat(gram, sizes)[:len(grams)])
     offset = hits[np.searchsorted(hits, starts)] - starts
     groups: dict[tuple, int] = {}
@@ -143,7 +161,7 @@ def repeats_among(rows: list[tuple], length: int, buckets: int) -> Iterator[tupl
     order, group = suffixes.mergesort(starts[by], group[by]), group[by]
     same = np.flatnonzero((group[1:] == group[:-1]) & (suffixes.whole[order[1:]] == suffixes.whole[order[:-1]]))
     a, b = order[same + 1], order[same]
-    equal = confirmed(raw, data, a, b, length)
+    equal = confirmed(data, a, b, length)
     repeated = np.zeros(len(data) + 1, bool)
     repeated[a[equal]] = repeated[b[equal]] = True
     edges = np.flatnonzero(np.diff(np.r_[False, repeated]))
@@ -158,7 +176,7 @@ def repeats_among(rows: list[tuple], length: int, buckets: int) -> Iterator[tupl
         open_ = np.flatnonzero(shared[run] & ~again[starts])
         at, k = starts[open_], run[open_]
         found = np.empty(len(at), WINDOW)
-        found["digest"], found["check"] = suffixes.whole[at], SpanHash(BYTE_VALUES[255 - data])(at, at + length)
+        found["digest"], found["check"] = suffixes.whole[at], SpanHash(symbol_values(~data))(at, at + length)
         for name, column in (("row", 2), ("alt", 3), ("start", 4)):
             found[name] = np.array([rows[i][column] for i in one])[k]
         found["start"] += at - begin[k]
@@ -177,7 +195,7 @@ def meet(length: int):
     return run
 
 
-def sort_runs(length: int, buckets: int):
+def sort_runs(length: int, buckets: int, gram: int, kind: type):
     """Find repeats among runs that arrive sorted by gram and share."""
     def batch_of(found: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         rows = [(*r[:4], *(r[4] or (None, None))) for r in found]
@@ -192,62 +210,39 @@ def sort_runs(length: int, buckets: int):
         for batch in batches:
             for r in zip(*(c.to_pylist() for c in batch.columns)):
                 if size >= SORT_BYTES and r[:2] != rows[-1][:2]:
-                    yield from batch_of(repeats_among(rows, length, buckets))
+                    yield from batch_of(repeats_among(rows, length, buckets, gram, kind))
                     rows, size = [], 0
                 rows.append(r)
                 size += len(r[5])
         if rows:
-            yield from batch_of(repeats_among(rows, length, buckets))
+            yield from batch_of(repeats_among(rows, length, buckets, gram, kind))
     return run
 
 
-def word_windows(words: int):
-    """Digests of the strings of ``words`` words that lie within the repeated spans of each text."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            data, offsets = joined(batch.column("text"))
-            starts, stops, first = words_of(data, offsets)
-            found = batch.column("spans")
-            text = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy())
-            begin, end = (found.flatten().field(c).to_numpy() + offsets[text] for c in ("start", "stop"))
-            order = np.argsort(begin, kind="stable")
-            begin, end = begin[order], np.maximum.accumulate(end[order])
-            head = np.flatnonzero(np.r_[True, begin[1:] > end[:-1]])
-            begin, end = begin[head], end[np.r_[head[1:], len(end)] - 1]
-            text = np.repeat(np.arange(len(found)), np.diff(first))
-            at = np.arange(max(0, len(starts) - words + 1))
-            at = at[text[at] == text[at + words - 1]]
-            span = np.searchsorted(begin, starts[at], side="right") - 1
-            at = at[(span >= 0) & (stops[at + words - 1] <= end[span])]
-            text, start, stop = text[at], starts[at], stops[at + words - 1]
-            after = np.minimum(np.r_[starts, len(data)][at + words], offsets[text + 1])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_row").take(pa.array(text)), batch.column("_alt").take(pa.array(text)),
-                 pa.array((start - offsets[text]).astype(np.int32)), pa.array((after - offsets[text]).astype(np.int32)),
-                 pa.array(SpanHash(BYTE_VALUES[data])(start, stop).view(np.int64)),
-                 pa.array(SpanHash(BYTE_VALUES[255 - data])(start, stop).view(np.int64))],
-                ["_row", "_alt", "start", "stop", "digest", "check"])
-    return run
-
-
-def cut_out(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-    """Each text without its repeated spans."""
-    kept, removed, spans = [], [], []
-    for text, found in zip(batch.column("_text").to_pylist(), batch.column("spans").to_pylist()):
-        left, at, n = [], 0, 0
-        raw = (text or "").encode()
-        stop = -1
-        for s in sorted((s["start"], s["stop"]) for s in found or ()):
-            if s[0] > stop:
-                n += 1
-                left.append(raw[at:s[0]])
-            stop = at = max(stop, s[1])
-        left.append(raw[at:])
-        kept.append(b"".join(left))
-        removed.append(len(raw) - len(kept[-1]))
-        spans.append(n)
-    whole = [b.decode("utf-8", "ignore") for b in kept]
-    return {"kept": pa.array(kept, pa.binary()), "kept_text": pa.array(whole, pa.string()), "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64())}
+def cut_out(text_column: str, words: bool):
+    """Each text without its repeated spans. Spans of words go with the white space after them."""
+    def make(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        kept, removed, spans = [], [], []
+        for text, found in zip(batch.column(text_column).to_pylist(), batch.column("_spans").to_pylist()):
+            raw = (text or "").encode()
+            places = sorted((s["start"], s["stop"]) for s in found or ())
+            if words and places:
+                begin = np.r_[words_of(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))[0], len(raw)].tolist()
+                places = [(begin[a], begin[b]) for a, b in places]
+            left, at, n, stop = [], 0, 0, -1
+            for a, b in places:
+                if a > stop:
+                    n += 1
+                    left.append(raw[at:a])
+                stop = at = max(stop, b)
+            left.append(raw[at:])
+            kept.append(b"".join(left))
+            removed.append(len(raw) - len(kept[-1]))
+            spans.append(n)
+        whole = [b.decode("utf-8", "ignore") for b in kept]
+        return {"kept": pa.array(kept, pa.binary()), "kept_text": pa.array(whole, pa.string()), "n_removed": pa.array(removed, pa.int64()),
+                "n_spans": pa.array(spans, pa.int64())}
+    return make
 
 
 def remove_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -261,13 +256,15 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str =
     those of ``length`` bytes, each with the space after it.
 
     Input columns with these names are replaced. ``length`` must be at least 32,
-    and ``words`` at least 17.
+    and ``words`` at least 16.
     """
-    if words:
-        length = 2 * words - 1
+    gram, kind = (WORD_GRAM, np.uint32) if words else (GRAM, np.uint8)
+    length = words or length
     rows = keyed(df, id_column, text_column)
-    texts = rows.select("_row", "_alt", F.col(text_column).alias("text"))
-    runs = stored(texts.mapInArrow(window_runs(length), "_row long, _alt int, gram long, start int, stop int, places int"), "window-runs")
+    texts = rows.select("_row", "_alt", F.col(text_column).cast("binary").alias("text"))
+    if words:
+        texts = texts.mapInArrow(word_symbols, "_row long, _alt int, text binary")
+    runs = stored(texts.mapInArrow(window_runs(length, gram, bool(words)), "_row long, _alt int, gram long, start int, stop int, places int"), "window-runs")
     often = stored(runs.groupBy("gram").agg(F.sum("places").alias("n")).where("n > 1"), "repeated-grams")
     shared = often.where(F.col("n") > group).agg(F.sum("n")).first()[0] or 0
     buckets = 1 + shared * length // BUCKET_WINDOWS
@@ -275,21 +272,16 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str =
               .agg(F.collect_set(F.struct("gram", "n", "start", "stop")).alias("runs")))
     found = stored(
         texts.join(wanted, ["_row", "_alt"])
-        .mapInArrow(run_texts(length, group), "gram long, share long, _row long, _alt int, start int, bytes binary")
+        .mapInArrow(run_texts(length, group, np.dtype(kind).itemsize), "gram long, share long, _row long, _alt int, start int, bytes binary")
         .repartition("gram", "share").sortWithinPartitions("gram", "share")
-        .mapInArrow(sort_runs(length, buckets), "_row long, _alt int, start int, stop int, bucket int, windows binary"), "repeats")
+        .mapInArrow(sort_runs(length, buckets, gram, kind), "_row long, _alt int, start int, stop int, bucket int, windows binary"), "repeats")
     met = found.where("bucket is not null").groupBy("bucket").applyInArrow(meet(length), "_row long, _alt int, start int, stop int")
-    by_text = lambda spans: spans.groupBy("_row", "_alt").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    spans = by_text(found.where("bucket is null").select("_row", "_alt", "start", "stop").union(met))
-    if words:
-        windows = stored(texts.join(spans, ["_row", "_alt"]).mapInArrow(
-            word_windows(words), "_row long, _alt int, start int, stop int, digest long, check long"), "word-windows")
-        again = windows.groupBy("digest", "check").count().where("count > 1")
-        spans = by_text(windows.join(again, ["digest", "check"], "left_semi"))
+    spans = (found.where("bucket is null").select("_row", "_alt", "start", "stop").union(met)
+             .groupBy("_row", "_alt").agg(F.collect_list(F.struct("start", "stop")).alias("_spans")))
     return with_columns(
-        rows.withColumn("_text", F.col(text_column)).join(spans, ["_row", "_alt"], "left"), cut_out,
-        "kept binary, kept_text string, n_removed long, n_spans long", lambda batches: slices(batches, "_text"),
-        drop=("_row", "_alt", "_text", "spans"))
+        rows.join(spans, ["_row", "_alt"], "left"), cut_out(text_column, bool(words)),
+        "kept binary, kept_text string, n_removed long, n_spans long", lambda batches: slices(batches, text_column),
+        drop=("_row", "_alt", "_spans"))
 
 
 def documents_without_repeats(spark, sf_dir: str) -> DataFrame:

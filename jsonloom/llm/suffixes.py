@@ -1,18 +1,18 @@
-"""Order suffixes of a byte buffer by comparing hashes of their prefixes."""
+"""Order suffixes of a sequence of bytes or words by comparing hashes of their prefixes."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from jsonloom.llm.texthash import BYTE_VALUES, SpanHash
+from jsonloom.llm.texthash import SpanHash, symbol_values
 
 
 class Suffixes:
-    """Suffixes of ``data``, compared over their first ``length`` bytes."""
+    """Suffixes of ``data``, compared over their first ``length`` symbols."""
 
     def __init__(self, data: np.ndarray, length: int):
         self.data, self.length = data, length
-        self.hash = SpanHash(BYTE_VALUES[data])
+        self.hash = SpanHash(symbol_values(data))
         self.whole = self.hash.grams(length)
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:

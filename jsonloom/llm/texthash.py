@@ -25,6 +25,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+
+
+def symbol_values(data: np.ndarray) -> np.ndarray:
+    """64-bit values to hash: of bytes, or of the numbers that stand for whole words."""
+    return BYTE_VALUES[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64) + np.uint64(1))
+
+
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 

@@ -43,3 +43,14 @@ def test_repeated_passages_are_measured_in_words(spark):
     docs = spark.createDataFrame([(i, t, "en", "web", 9) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
     left = {r.doc_id: r.text for r in corpus_pipeline.without_repeated_passages(spark, docs, None).collect()}
     assert left == {0: "one two", 1: "three four", 2: texts[2], 3: texts[3]}
+
+
+def test_unwanted_languages_go_and_missing_labels_are_filled_in(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
+    lang = {r.doc_id: r.lang for r in docs.collect()}
+    blind = docs.withColumn("lang", F.when(F.col("doc_id") % 3 > 0, F.col("lang")))
+    kept = corpus_pipeline.known_language(spark, blind, None, wanted=("de", "fr")).collect()
+    wanted = {i for i, name in lang.items() if name in ("de", "fr")}
+    assert len(wanted & {r.doc_id for r in kept}) > 0.95 * len(wanted)
+    assert sum(r.doc_id not in wanted for r in kept) < 0.05 * len(kept)
+    assert sum(r.lang == lang[r.doc_id] for r in kept) > 0.95 * len(kept)

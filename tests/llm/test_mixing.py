@@ -1,4 +1,6 @@
+import math
 import os
+import random
 
 import pytest
 
@@ -41,3 +43,24 @@ def test_odd_rows(spark):
     want = shared_out({0: 4, 1: 0, 2: 2, 3: 900}, {0: 1, 1: 2, 2: 3, 3: 1})
     assert {r.source: r.target for r in got} == {"x": want[0], "y": 0, "é": want[2], None: want[3]}
     assert mix_sources(df.limit(0)).count() == 0
+
+
+def test_rates_solve_the_dual(spark):
+    """Rates are those of a plain bisection for one multiplier per source."""
+    draw = random.Random(4)
+    rows = [(i, "w " * draw.choice([0, 1, 3, 10, 40, 400]), draw.choice("aabbbbbbc")) for i in range(600)]
+    df = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, source string, rate string")
+    got = mix_sources(df).collect()
+    assert sorted(got) == sorted(mix_sources(df.repartition(5)).collect())
+    for source in "abc":
+        own = [r for r in got if r.source == source]
+        take = lambda m: sum(r["size"] * min(3, math.exp(min(9, m * r["size"]))) for r in own)
+        low, high = -20.0, 20.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if take(middle) < own[0].target else (low, middle)
+        full = own[0].target >= 3 * own[0].source_size
+        for r in own:
+            assert r.rate == pytest.approx(3 if full else min(3, math.exp(min(9, low * r["size"]))), rel=1e-5)
+            assert math.floor(r.rate + 1e-9) <= r.copies <= math.ceil(r.rate - 1e-9) or not r["size"]
+    assert len({r.rate for r in got if r.source == "a"}) > 3

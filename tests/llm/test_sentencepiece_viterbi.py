@@ -40,7 +40,7 @@ def test_a_long_word_is_committed_piece_by_piece(model):
         cut.append(pieces.found[word[best[at][1]:at]][1])
         at = best[at][1]
     assert pieces.search(word[:399]) == tuple(reversed(cut))
-    assert pieces.decode(*pieces.encode([word, word])) == [word, word] and len(whole) < len(word)
+    assert pieces.spelling.decode(*pieces.encode([word, word])) == [word, word] and len(whole) < len(word)
 
 
 def test_round_trip(spark, model):

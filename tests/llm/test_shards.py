@@ -34,3 +34,14 @@ def test_written_shards_hold_every_row(spark, workdir):
     write_shards(df, f"{workdir}/shards", max_bytes=20000)
     back = spark.read.parquet(f"{workdir}/shards")
     assert back.count() == 500 and back.groupBy("shard").agg(F.sum(F.length("text")).alias("n")).where("n > 20000").isEmpty()
+
+
+def test_shards_follow_content(spark):
+    shard_of = lambda df: {r.doc_id: r.shard for r in assign_shards(df, max_bytes=2000).collect()}
+    rows = spark.range(1000).select(F.col("id").alias("doc_id"), F.expr("repeat('z', int(id % 97))").alias("text"))
+    before = shard_of(rows.repartition(7))
+    assert before == shard_of(rows.coalesce(1))
+    more = rows.union(spark.range(2000, 2100).select("id", F.lit("new " * 9)))
+    after = shard_of(more)
+    moved = {i for i, s in before.items() if after[i] != s}
+    assert all(after[i].startswith(before[i]) for i in moved) and len(moved) < 500

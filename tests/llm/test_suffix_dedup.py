@@ -1,6 +1,9 @@
 import random
+import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from jsonloom.llm.suffix_dedup import remove_repeats
 
@@ -41,3 +44,26 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(len(r.kept) for r in remove_repeats(df, length=40).collect()) == [0, 0, 0, 0]
     assert remove_repeats(df.limit(0), length=40).count() == 0
+
+
+@pytest.mark.parametrize("group", [1024, 2])
+def test_passages_in_words_equal_brute_force(spark, group):
+    rng = random.Random(8)
+    some = lambda n: [rng.choice(["a", "be", "sea", "dé", "x1"]) for _ in range(n)]
+    shared = [some(40), some(19), some(70)]
+    texts = [None, "", " \n", " ".join(["same"] * 60)]
+    for _ in range(25):
+        words = some(rng.randrange(30)) + rng.choice(shared)[rng.randrange(9):] + some(rng.randrange(40)) + rng.choice(shared)
+        texts.append("".join(w + rng.choice([" ", "\n", "  "]) for w in words))
+    texts += texts[-2:]
+    split = [re.findall(r"[^ \t-\r]+[ \t-\r]*", t or "") for t in texts]
+    bare = [[w.strip() for w in ws] for ws in split]
+    seen = Counter(tuple(ws[i:i + 20]) for ws in bare for i in range(len(ws) - 19))
+    want = {}
+    for n, ws in enumerate(bare):
+        gone = {i + k for i in range(len(ws) - 19) if seen[tuple(ws[i:i + 20])] > 1 for k in range(20)}
+        lead = (texts[n] or "")[:len(texts[n] or "") - len("".join(split[n]))]
+        want[n] = lead + "".join(w for i, w in enumerate(split[n]) if i not in gone)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("spans", F.lit("kept"))
+    got = remove_repeats(df, words=20, group=group).collect()
+    assert {r.doc_id: r.kept_text for r in got} == want and {r.spans for r in got} == {"kept"}
