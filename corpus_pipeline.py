@@ -16,23 +16,28 @@ from jsonloom.llm.frames import keyed, stored
 PASSAGE_WORDS = 51
 
 
-def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in which a language can be told; null texts and texts without letters go.
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: tuple[str, ...] | None = None) -> DataFrame:
+    """Keep documents in one of the ``wanted`` languages, by default in any that the labels teach.
 
-    Without any labels to learn from, every text with a letter stays.
+    The classifier decides for each text, whatever its label says, and fills in a
+    missing ``lang``. Null texts and texts without letters go. Without any labels
+    to learn from, every text with a letter stays, unless languages are named.
     """
     model = language_codes.learn(docs)
     if not model.languages:
+        if wanted:
+            raise ValueError("no labelled text to learn the wanted languages from")
         return docs.where(F.col("text").rlike(language_codes.LETTER))
     named = language_codes.predict(docs, model)
-    return named.where("lang_pred <> 'und'").select(docs.columns)
+    kept = F.col("lang_pred").isin(*wanted) if wanted else F.col("lang_pred") != "und"
+    return named.where(kept).withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of each repeated row."""
     rows = keyed(docs, "doc_id", "text")
     others = near_dedup.near_duplicates(rows, "_row").where("not kept").select(F.col("id").alias("_row"))
-    return rows.join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(docs.columns)
+    return rows.join(others, "_row", "left_anti").dropDuplicates(["_row", "_alt"]).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,9 +48,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of the words."""
-    rows = keyed(docs, "doc_id", "text")
-    copies = mixing.mix_sources(rows, id_column="_row").groupBy(F.col("id").alias("_row")).agg(F.sum("copies").cast("int").alias("copies"))
-    return (rows.join(copies, "_row").dropDuplicates(["_row"])
+    rows = keyed(docs, "doc_id", "text").withColumn("_name", F.struct("_row", "_alt"))
+    copies = mixing.mix_sources(rows, id_column="_name").groupBy("id").agg(F.sum("copies").cast("int").alias("copies"))
+    return (rows.join(copies.select("id.*", "copies"), ["_row", "_alt"]).dropDuplicates(["_row", "_alt"])
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(docs.columns))
 
 
