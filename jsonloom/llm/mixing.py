@@ -108,12 +108,16 @@ def whole_copies(sizes: list[int], rates: list[float]) -> list[int]:
         owed += rate * size
         copies.append(min(most, max(least, math.floor(owed / size + 0.5))) if size else min(MOST, int(rate + 0.5)))
         owed -= copies[-1] * size
-    # What the smallest documents could not settle is settled by any that brings it nearer to zero.
-    for i, size in enumerate(sizes):
-        if copies[i] < high[i] and 0 < size < 2 * owed:
-            copies[i], owed = copies[i] + 1, owed - size
-        elif copies[i] > low[i] and 0 < size < -2 * owed:
-            copies[i], owed = copies[i] - 1, owed + size
+    # One document more and one less, or only one of both, can settle what is still owed.
+    more = sorted([(0, -1)] + [(s, i) for i, s in enumerate(sizes) if copies[i] < high[i]])
+    less = sorted([(0, -1)] + [(s, i) for i, s in enumerate(sizes) if copies[i] > low[i]])
+    up, down = np.array([s for s, _ in more], float), np.array([s for s, _ in less], float)
+    near = np.searchsorted(down, up - owed)
+    left = [np.abs(owed - up + down[np.clip(near + k, 0, len(down) - 1)]) for k in (-1, 0)]
+    k, i = np.unravel_index(np.argmin(left), (2, len(up)))
+    for change, at in ((1, more[i][1]), (-1, less[int(np.clip(near[i] + k - 1, 0, len(down) - 1))][1])):
+        if at >= 0:
+            copies[at] += change
     return copies
 
 
