@@ -1,6 +1,7 @@
 """Rows that are easy to lose: unusual lines, files, partitions, labels and buckets."""
 
 import json
+import gzip
 import os
 import time
 
@@ -108,3 +109,15 @@ def test_repeated_run_replaces_its_own_rows(spark, workdir):
     for run_id in ("one", "one", "two"):
         ingest.ingest_files(spark, f"{workdir}/a.json", f"{workdir}/t", run_id=run_id)
     assert sorted(r.c_md5_source for r in warehouse.read(spark, f"{workdir}/t").collect()) == ["a", "a", "b", "b"]
+
+
+def test_compressed_file_gains_no_mark(spark, workdir):
+    for n in range(1, 400):
+        text = "".join(f"{i * 7919 % 97:x}" for i in range(n))
+        packed = gzip.compress(text.encode(), mtime=0)
+        if len(packed) - len(text) - 1 in (2, 3):
+            break
+    with open(f"{workdir}/a.gz", "wb") as file:
+        file.write(packed)
+    assert len(packed) - len(text) - 1 in (2, 3)
+    assert [r.value for r in files.read_lines(spark, f"{workdir}/a.gz").collect()] == [text]
