@@ -1,15 +1,16 @@
 """Score texts with a hashed maximum-entropy language model.
 
-A word is found by a path of binary decisions: six lead to its class, given by
-its last bytes, and the others to one of the groups of words within the class.
-Each decision is a logistic model that starts from the corpus counts of both
-sides and adds the weights of four features: the previous word, the word before
-it, both together, and the previous word's class. A word within its group
-follows add-one counts. All counts and weights cover every training text.
+A word is found in three steps, each a softmax over sixteen branches: two lead to
+its class, given by its last bytes, and the third to one of the groups of words
+within the class. Each softmax starts from the corpus counts of its branches and
+adds the weights of four features: the previous word, the word before it, both
+together, and the previous word's class. A word within its group follows add-one
+counts. All counts and weights cover every training text.
 
 Features share a table of weights by hash; it grows with the corpus up to
 ``1 << MOST_BITS`` weights. Each gradient step adds up the gradients of all
-training tokens by feature.
+training tokens by feature. While all weights are zero, the gradient follows from
+how often each feature was seen before each branch, so the first step only counts.
 
 Texts are encoded once into chunks that know each of their distinct words by a
 64-bit hash. For counting, a chunk sends every distinct word once, to the bucket
@@ -34,15 +35,15 @@ from pyspark.sql import functions as F
 from jsonloom.llm.frames import stored
 from jsonloom.llm.texthash import BYTE_VALUES, SpanHash, joined, lowered, mix, slices, words
 
-CLASSES, END_CLASS, START_CLASS = 64, 0, 1
+WAYS, FACTORS = 16, 3  # branches of a softmax; softmaxes on the way to a group, the first two of which name the class
+GROUPS = WAYS ** FACTORS
+CLASSES, END_CLASS, START_CLASS = WAYS ** 2, 0, 1
 ENDING = 3
-DEPTH = 12  # decisions on the way to a group; the first six name the class
-GROUPS = 1 << DEPTH
-LINE = 4  # levels of decisions whose weights lie next to each other
 LEAST_BITS, MOST_BITS = 16, 23
 BLOCK = 1 << 16
 STEPS = 2  # more of them fit the training texts better and others worse
-SHARE_TOKENS = 8_000_000  # training tokens of a gradient task; each task sends one table of weights
+PACE = 0.4
+SHARE_TOKENS = 16_000_000  # training tokens of a gradient task; each task sends one table of weights
 PRIOR = 5.0  # pull towards zero, so that rare features stay close to the corpus counts
 SLICE_TOKENS = 1 << 14
 CHUNK_TOKENS = 2_000_000
@@ -146,60 +147,61 @@ def contexts(names: np.ndarray, classes: np.ndarray, sizes: np.ndarray) -> np.nd
     return np.stack([(v >> np.uint64(32)).astype(np.uint32) for v in found])
 
 
-class Paths:
-    """The decisions that lead to each group, and their chances by corpus counts alone."""
+class Branches:
+    """The softmaxes that lead to each group, their chances by corpus counts alone, and the table rows that each one owns."""
 
-    def __init__(self, totals: np.ndarray):
+    def __init__(self, totals: np.ndarray, size: int):
         mass = (totals[:GROUPS] + totals[GROUPS:] + 1).astype(np.float64)
-        group = np.arange(GROUPS)
-        keys, places, sides, known = [], [], [], []
-        for level in range(DEPTH):
-            sums = mass.reshape(2 << level, -1).sum(axis=1)
-            taken = group >> (DEPTH - level - 1)
-            top = level - level % LINE
-            root = group >> (DEPTH - top) | 1 << top
-            keys.append(mix(root.astype(np.uint64)) >> np.uint64(32))
-            places.append(taken >> 1 & (1 << level - top) - 1 | 1 << level - top)
-            sides.append(2 * (taken & 1) - 1)
-            known.append(np.log(sums[taken] / sums[taken ^ 1]))
-        self.keys, self.places = np.stack(keys[::LINE]).astype(np.uint32), np.stack(places).astype(np.intp)
-        self.sides, self.known = (np.stack(v).astype(np.float32) for v in (sides, known))
-
-    def slots(self, context: np.ndarray, group: np.ndarray, bits: int) -> np.ndarray:
-        """Places in the table of weights: features by decisions by tokens.
-
-        The decisions of ``LINE`` levels in a row lie next to each other.
-        """
-        lines = ((context[:, None] ^ self.keys.take(group, axis=1)) * np.uint32(0x9E3779B1)) >> np.uint32(32 - bits + LINE)
-        return np.repeat(lines.astype(np.intp) << LINE, LINE, axis=1)[:, :DEPTH] | self.places.take(group, axis=1)
-
-    def odds(self, weights: np.ndarray, slots: np.ndarray, group: np.ndarray) -> np.ndarray:
-        """Log odds of the right side at each decision."""
-        return self.known.take(group, axis=1) + self.sides.take(group, axis=1) * weights.take(slots).sum(axis=0)
-
-
-def add_gradients(paths: Paths, weights: np.ndarray, curved: bool):
-    """Sums by feature over the training tokens of a task: the gradient, or with ``curved`` the curvature as well."""
-    bits = len(weights).bit_length() - 1
-
+        sums = [mass.reshape(WAYS ** f, WAYS, -1).sum(axis=2) for f in range(FACTORS)]
+        self.chances = np.concatenate([s / s.sum(axis=1, keepdims=True) for s in sums]).astype(np.float32)
+        self.known = np.log(self.chances)
+        share = np.concatenate([s.sum(axis=1) for s in sums]) / (FACTORS * mass.sum())
+        self.rows = (1 + share * (size // WAYS - len(share))).astype(np.uint64)
+        self.starts = np.cumsum(self.rows) - self.rows
+        steps = np.arange(GROUPS) // WAYS ** np.arange(FACTORS)[::-1, None]
+        first = np.cumsum([0] + [WAYS ** f for f in range(FACTORS - 1)])
+        self.nodes, self.taken = first[:, None] + steps // WAYS, steps % WAYS
+
+    def find(self, context: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """Rows of the table: features by softmaxes by tokens."""
+        node = self.nodes.take(group, axis=1)
+        return ((context[:, None].astype(np.uint64) * self.rows[node] >> np.uint64(32)) + self.starts[node]).astype(np.intp)
+
+    def predict(self, weights: np.ndarray, rows: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """Chance of every branch: softmaxes by tokens by branches."""
+        found = self.known.take(self.nodes.take(group, axis=1), axis=0)
+        for feature in rows:
+            found += weights.take(feature, axis=0)
+        np.exp(found, out=found)
+        found /= (found.reshape(-1, WAYS) @ np.ones(WAYS, np.float32)).reshape(*found.shape[:2], 1)
+        return found
+
+
+def add_gradients(branches: Branches, weights: np.ndarray | None, size: int):
+    """Sums by feature and branch over the training tokens of a task: gradients, or how often each was seen if there are no weights yet."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((1 + curved, len(weights)), np.float32)
+        sums, ways = np.zeros(size, np.float32), np.arange(WAYS)
         for batch in batches:
             for i in range(batch.num_rows):
                 names, kinds, at, sizes, train = (np.frombuffer(batch.column(c)[i].as_py(), t) for c, t in (
                     ("names", np.uint64), ("classes", np.uint8), ("tokens", np.int32), ("sizes", np.int64), ("train", bool)))
                 learned = np.flatnonzero(np.repeat(train, sizes))
                 context, group = contexts(names[at], kinds[at], sizes)[:, learned], groups(names, kinds)[at[learned]]
+                if weights is None:
+                    for feature in context:
+                        seen = branches.find(feature[None], group)[0] * WAYS + branches.taken.take(group, axis=1)
+                        sums += np.bincount(seen.ravel(), minlength=size)
+                    continue
                 for s in range(0, len(group), SLICE_TOKENS):
                     part = group[s:s + SLICE_TOKENS]
-                    slots = paths.slots(context[:, s:s + SLICE_TOKENS], part, bits)
-                    wrong = 1 / (1 + np.exp(paths.odds(weights, slots, part)))
-                    for total, value in zip(sums, (paths.sides.take(part, axis=1) * wrong, wrong * (1 - wrong))):
-                        for feature in slots:
-                            np.add.at(total, feature.ravel(), value.ravel())
-        for b in range(0, len(weights), BLOCK):
-            if sums[:, b:b + BLOCK].any():
-                yield pa.RecordBatch.from_arrays([pa.array([b]), pa.array([sums[:, b:b + BLOCK].tobytes()], pa.binary())], ["block", "sums"])
+                    rows = branches.find(context[:, s:s + SLICE_TOKENS], part)
+                    missed = -branches.predict(weights, rows, part)
+                    missed[np.arange(FACTORS)[:, None], np.arange(len(part)), branches.taken.take(part, axis=1)] += 1
+                    for feature in rows:
+                        np.add.at(sums, (feature[:, :, None] * WAYS + ways).ravel(), missed.ravel())
+        for b in range(0, size, BLOCK):
+            if sums[b:b + BLOCK].any():
+                yield pa.RecordBatch.from_arrays([pa.array([b]), pa.array([sums[b:b + BLOCK].tobytes()], pa.binary())], ["block", "sums"])
     return run
 
 
@@ -209,28 +211,33 @@ def add_blocks(table: pa.Table) -> pa.Table:
     return pa.table({"block": table.column("block")[:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
 
-def fit(chunks: DataFrame, paths: Paths, train_tokens: int) -> np.ndarray:
-    """The table of weights that the training tokens teach."""
-    size = 1 << min(max(train_tokens.bit_length() - 2, LEAST_BITS), MOST_BITS)
+def fit(chunks: DataFrame, branches: Branches, train_tokens: int, size: int) -> np.ndarray:
+    """The table of weights that the training tokens teach: rows by branches."""
     shares = chunks.select("names", "classes", "tokens", "sizes", "train").coalesce(4 + train_tokens // SHARE_TOKENS)
-    weights, curvature = np.zeros(size, np.float32), np.zeros(size, np.float32)
-    for step in range(STEPS):
-        gradient = np.zeros(size, np.float32)
-        sums = shares.mapInArrow(add_gradients(paths, weights, step == 0), "block long, sums binary")
+
+    def total(weights: np.ndarray | None) -> np.ndarray:
+        table = np.zeros(size, np.float32)
+        sums = shares.mapInArrow(add_gradients(branches, weights, size), "block long, sums binary")
         for r in sums.groupBy("block").applyInArrow(add_blocks, "block long, sums binary").collect():
-            found = np.frombuffer(r["sums"], np.float32).reshape(-1, BLOCK)
-            gradient[r["block"]:r["block"] + BLOCK] = found[0]
-            if step == 0:
-                curvature[r["block"]:r["block"] + BLOCK] = found[1]
-        weights = weights + np.clip((gradient - PRIOR * weights) / (curvature + PRIOR), -2, 2) * np.float32(0.7)
+            table[r["block"]:r["block"] + BLOCK] = np.frombuffer(r["sums"], np.float32)
+        return table.reshape(-1, WAYS)
+
+    seen = total(None)
+    chance = np.full_like(seen, 1 / WAYS)
+    owned = np.repeat(branches.chances, branches.rows.astype(np.intp), axis=0)
+    chance[:len(owned)] = owned
+    often = seen.sum(axis=1, keepdims=True)
+    gradient, damping = seen - often * chance, often * chance * (1 - chance) + PRIOR
+    weights = np.clip(gradient / damping, -2, 2) * np.float32(PACE)
+    for _ in range(STEPS - 1):
+        weights += np.clip((total(weights) - PRIOR * weights) / damping, -2, 2) * np.float32(PACE)
     return weights
 
 
-def score_chunks(paths: Paths, weights: np.ndarray, totals: np.ndarray):
+def score_chunks(branches: Branches, weights: np.ndarray, totals: np.ndarray):
     """Scores of the texts of each chunk."""
     train_tokens, distinct = int(totals[:GROUPS].sum()), int(totals[GROUPS:].sum())
     inside = np.log10(totals[:GROUPS] + totals[GROUPS:] + 1)
-    bits = len(weights).bit_length() - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,8 +250,9 @@ def score_chunks(paths: Paths, weights: np.ndarray, totals: np.ndarray):
                 score, group = (alone - inside[group])[at], group[at]
                 for s in range(0, len(at), SLICE_TOKENS):
                     part = group[s:s + SLICE_TOKENS]
-                    odds = paths.odds(weights, paths.slots(context[:, s:s + SLICE_TOKENS], part, bits), part)
-                    score[s:s + SLICE_TOKENS] -= np.log1p(np.exp(-odds)).sum(axis=0) / np.log(10)
+                    chances = branches.predict(weights, branches.find(context[:, s:s + SLICE_TOKENS], part), part)
+                    taken = np.take_along_axis(chances, branches.taken.take(part, axis=1)[:, :, None], axis=2)
+                    score[s:s + SLICE_TOKENS] += np.log10(taken[:, :, 0]).sum(axis=0)
                 first = np.cumsum(sizes) - sizes
                 add = lambda v: np.add.reduceat(v, first)
                 yield pa.RecordBatch.from_arrays(
@@ -272,11 +280,13 @@ def score_texts(df: DataFrame, id_column: str = "doc_id", text_column: str = "te
     totals = np.zeros(2 * GROUPS, np.int64)
     for r in replies.select(F.posexplode("totals")).groupBy("pos").agg(F.sum("col").alias("n")).collect():
         totals[r["pos"]] = r["n"]
-    paths = Paths(totals)
-    weights = fit(chunks, paths, int(totals[:GROUPS].sum()))
+    train_tokens = int(totals[:GROUPS].sum())
+    size = 1 << min(max(train_tokens.bit_length() - 2, LEAST_BITS), MOST_BITS)
+    branches = Branches(totals, size)
+    weights = fit(chunks, branches, train_tokens, size)
     answered = replies.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "counts")).alias("replies"))
     return (chunks.select("chunk", "ids", "names", "classes", "tokens", "sizes").join(answered, "chunk")
-            .mapInArrow(score_chunks(paths, weights, totals),
+            .mapInArrow(score_chunks(branches, weights, totals),
                         "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 

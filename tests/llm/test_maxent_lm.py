@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from jsonloom.llm import maxent_lm as lm
@@ -38,11 +39,59 @@ def test_counts_equal_plain_python_and_the_model_beats_them(spark, data_dir, mon
 
 def test_group_chances_add_up_to_one():
     rng = np.random.default_rng(1)
-    paths, group = lm.Paths(rng.integers(0, 99, 2 * lm.GROUPS)), np.arange(lm.GROUPS)
-    weights = rng.normal(size=1 << lm.LEAST_BITS).astype(np.float32)
+    size, group = 1 << lm.LEAST_BITS, np.arange(lm.GROUPS)
+    branches = lm.Branches(rng.integers(0, 99, 2 * lm.GROUPS), size)
+    weights = rng.normal(size=(size // lm.WAYS, lm.WAYS)).astype(np.float32)
     for context in rng.integers(0, 1 << 32, (50, 4), dtype=np.uint32):
-        slots = paths.slots(np.repeat(context[:, None], lm.GROUPS, axis=1), group, lm.LEAST_BITS)
-        assert np.isclose((1 / (1 + np.exp(-paths.odds(weights, slots, group).astype(float)))).prod(axis=0).sum(), 1, atol=1e-4)
+        chances = branches.predict(weights, branches.find(np.repeat(context[:, None], lm.GROUPS, axis=1), group), group)
+        taken = np.take_along_axis(chances, branches.taken[:, :, None], axis=2)[:, :, 0]
+        assert np.isclose(taken.astype(float).prod(axis=0).sum(), 1, atol=1e-4)
+
+
+def test_scores_equal_a_token_by_token_recomputation(spark):
+    texts = ["one two three", "two one three three", "one two", "", "four one two three"] * 3
+    names, kinds, sizes = lm.tokens(pa.array(texts))
+    group = [int(g) for g in lm.groups(names, kinds)]
+    counts, context = Counter(names.tolist()), lm.contexts(names, kinds, sizes)
+    masses = [1] * lm.GROUPS
+    for name, g in {(n, g) for n, g in zip(names.tolist(), group)}:
+        masses[g] += counts[name] + 1
+    size = 1 << lm.LEAST_BITS
+    totals = np.array([sum(g == k for g in group) for k in range(lm.GROUPS)]
+                      + [len({n for n, g in zip(names.tolist(), group) if g == k}) for k in range(lm.GROUPS)])
+    rows = lm.Branches(totals, size).find(context, np.array(group))
+    weights = {}
+
+    def softmaxes(token):
+        """Node, branch taken, and the chances of the branches by counts and by the model."""
+        for f in range(lm.FACTORS):
+            width = lm.GROUPS // lm.WAYS ** (f + 1)
+            node = group[token] // (width * lm.WAYS)
+            first = node * width * lm.WAYS
+            sums = [sum(masses[first + b * width:first + (b + 1) * width]) for b in range(lm.WAYS)]
+            used = [int(r) for r in rows[:, f, token]]
+            raised = [m * math.exp(sum(weights.get((r, b), 0) for r in used)) for b, m in enumerate(sums)]
+            yield used, group[token] // width % lm.WAYS, [m / sum(sums) for m in sums], [m / sum(raised) for m in raised]
+
+    damping = Counter()
+    for step in range(lm.STEPS):
+        gradient = Counter()
+        for token in range(len(group)):
+            for used, taken, known, chances in softmaxes(token):
+                for r in used:
+                    for b in range(lm.WAYS):
+                        gradient[r, b] += (b == taken) - chances[b]
+                        damping[r, b] += known[b] * (1 - known[b]) * (step == 0)
+        weights = {k: weights.get(k, 0) + lm.PACE * min(2, max(-2, (g - lm.PRIOR * weights.get(k, 0)) / (damping[k] + lm.PRIOR)))
+                   for k, g in gradient.items()}
+    want, at = [], 0
+    for n in sizes:
+        want.append(sum(math.log10((counts[names[t]] + 1) / (masses[group[t]])) + sum(math.log10(c[b]) for _, b, _, c in softmaxes(t))
+                        for t in range(at, at + n)))
+        at += n
+    df = spark.createDataFrame([(i, t, True) for i, t in enumerate(texts)], "doc_id long, text string, train boolean")
+    got = {r.id: r.score for r in lm.score_texts(df).collect()}
+    assert [got[i] for i in range(len(texts))] == pytest.approx(want, abs=1e-3)
 
 
 def test_words_with_the_same_ending_are_different_contexts(spark):
