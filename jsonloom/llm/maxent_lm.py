@@ -195,7 +195,8 @@ def add_gradients(branches: Branches, weights: np.ndarray | None, size: int):
                 for s in range(0, len(group), SLICE_TOKENS):
                     part = group[s:s + SLICE_TOKENS]
                     rows = branches.find(context[:, s:s + SLICE_TOKENS], part)
-                    missed = -branches.predict(weights, rows, part)
+                    # An unpickled array has a dtype object of its own, with which ``add.at`` is many times slower.
+                    missed = -branches.predict(weights, rows, part).view(np.float32)
                     missed[np.arange(FACTORS)[:, None], np.arange(len(part)), branches.taken.take(part, axis=1)] += 1
                     for feature in rows:
                         np.add.at(sums, (feature[:, :, None] * WAYS + ways).ravel(), missed.ravel())
