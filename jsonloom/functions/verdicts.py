@@ -16,6 +16,8 @@ comparisons are exact; a substring such as ``OK`` elsewhere means nothing.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,3 +53,15 @@ def verdict(status: Column, body_kind: Column, body: Column) -> Column:
                  | ((st_text == EXISTING_LABEL_STATUS) & (job_text == EXISTING_JOB_FINISHED)))
     ok = (status == 200) & (body_kind == jv.OBJECT) & F.coalesce(committed, F.lit(False))
     return F.when(status.isNull(), ERROR).when(ok, LOADED).otherwise(FAILED)
+
+
+def is_loaded(status: int | None, body: str | None) -> bool:
+    """Whether one answer has the verdict ``loaded``, for code that runs in a task."""
+    try:
+        answer = json.loads(body) if status == 200 and body else None
+    except (ValueError, RecursionError):
+        return False
+    if not isinstance(answer, dict):
+        return False
+    return (answer.get("Status") in COMMITTED_STATUSES
+            or (answer.get("Status"), answer.get("ExistingJobStatus")) == (EXISTING_LABEL_STATUS, EXISTING_JOB_FINISHED))

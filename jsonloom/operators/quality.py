@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jsonloom.functions import jsonvalue as jv
+from jsonloom.operators import hits
 from jsonloom.operators.hits import HIT, LINE_KIND, classify_lines, keep_where
 from jsonloom.functions.jsonvalue import with_hit_document
 
@@ -57,3 +60,28 @@ def validate_export(lines: DataFrame, value: str = "value", by: str = "path") ->
                  count_of(jv.NOT_OBJECT).alias("not_object_lines"),
                  count_of("no_document").alias("no_document_lines"),
                  count_of("document").alias("documents")))
+
+
+def profile_fields(lines: DataFrame, columns: Sequence[str], *, on_error: str = "drop") -> DataFrame:
+    """Every name of a top-level member in the documents, and what it holds.
+
+    Counts documents by the JSON type of the member's value (``fractions``: numbers
+    that are not whole) and gives the UTF-8 length of the longest string.
+    ``has_column`` tells whether ``columns``, those of the table to load, has that
+    very name.  Members are counted inside each task before they are shuffled.
+    """
+    docs = hits.documents(lines.select("path", "line_no", "value"), on_error=on_error, number_text=lambda document: F.lit(False))
+    members = docs.select(F.explode(hits.DOC).alias("field", "held"))
+    kind = F.coalesce(F.regexp_extract(F.schema_of_variant("held"), "^[A-Z]+", 0), F.lit("VOID"))
+    text = F.when(F.col("kind") == "STRING", F.col("held").cast("string"))
+    # Decimals are told by their digits, as a double would round long ones.
+    fraction = (F.when(F.col("kind") == "DECIMAL", F.col("held").cast("string").rlike(r"\.[0-9]*[1-9]"))
+                .when(F.col("kind").isin("DOUBLE", "FLOAT"), F.col("held").cast("double") % 1 != 0))
+    seen = members.withColumn("kind", kind).select(
+        "field", F.when(F.col("kind").isin("BIGINT", "DECIMAL", "DOUBLE", "FLOAT"), "NUMBER").otherwise(F.col("kind")).alias("kind"),
+        fraction.alias("fraction"), F.octet_length(text).cast("long").alias("bytes"))
+    counts = [F.count_if(F.col("kind") == k).alias(name) for k, name in (
+        ("VOID", "nulls"), ("STRING", "strings"), ("NUMBER", "numbers"), ("BOOLEAN", "booleans"), ("OBJECT", "objects"), ("ARRAY", "lists"))]
+    return (seen.groupBy("field").agg(F.count("*").alias("documents"), *counts, F.count_if("fraction").alias("fractions"),
+                                      F.max("bytes").alias("max_bytes"))
+            .withColumn("has_column", F.col("field").isin(*columns)))

@@ -35,7 +35,7 @@ from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +53,7 @@ FORMAT_HEADERS = {
 REDIRECTS = (307, 308)
 
 LINE_COLUMNS = ["run_id", "label", "path", "batch_no", "line_no", "json"]
+LAST_LINE = "is_last_line"
 NO_LINE = -1  # line number of a row that only names its label
 
 OUTCOME_SCHEMA = T.StructType([
@@ -126,7 +127,15 @@ def send(target: StreamLoadTarget, label: str, payload: bytes,
     return None, None, "too many redirects"
 
 
-class _Markers:
+def attempt(target: StreamLoadTarget, transport: Transport, label: str, payload: bytes) -> dict:
+    """Send one batch and say what came of it, and when."""
+    started = time.time_ns() // 1000
+    status, body, error = send(target, label, payload, transport)
+    return {"http_status": status, "body": body, "error": error,
+            "started_us": started, "finished_us": time.time_ns() // 1000}
+
+
+class Markers:
     """Outcomes already recorded for labels of this load (one small file each)."""
 
     def __init__(self, marker_dir: str):
@@ -154,14 +163,11 @@ class _Markers:
         self.fs.move(draft, f"{self.root}/{label}.json")
 
 
-def _send_once(target, transport, markers: _Markers, label: str, payload: bytes) -> dict:
+def _send_once(target, transport, markers: Markers, label: str, payload: bytes) -> dict:
     prev = markers.get(label)
     if prev is not None:
         return prev
-    started = time.time_ns() // 1000
-    status, body, error = send(target, label, payload, transport)
-    result = {"http_status": status, "body": body, "error": error,
-              "started_us": started, "finished_us": time.time_ns() // 1000}
+    result = attempt(target, transport, label, payload)
     markers.put(label, result)
     return result
 
@@ -174,13 +180,18 @@ def _frame(rows: list[dict], schema: T.StructType) -> pd.DataFrame:
 
 
 def _streaming_sender(target: StreamLoadTarget, transport: Transport | None, marker_dir: str):
-    """Consume lines sorted by (run_id, label, line_no); emit one outcome per label."""
+    """Consume lines sorted by (run_id, label, line_no); emit one outcome per label.
+
+    The input of a killed task just ends, so a batch goes out only after its last line was seen.
+    """
     def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        markers = _Markers(marker_dir)
+        markers = Markers(marker_dir)
         tr = transport or exchange
-        key, lines, docs, numbers, out = None, 0, [], [], []
+        key, lines, docs, numbers, out, whole = None, 0, [], [], [], False
 
         def flush():
+            if not whole:
+                raise RuntimeError(f"the lines of {key[1]} ended early; the batch was not sent")
             run_id, label, path, batch_no = key
             row = dict(run_id=run_id, label=label, path=path, batch_no=batch_no, line_count=lines,
                        record_count=len(docs), first_line_no=min(numbers, default=None),
@@ -191,12 +202,12 @@ def _streaming_sender(target: StreamLoadTarget, transport: Transport | None, mar
             return {**row, "sent": True, **_send_once(target, tr, markers, label, payload)}
 
         for pdf in chunks:
-            for *row_key, line_no, doc in pdf[LINE_COLUMNS].itertuples(index=False, name=None):
+            for *row_key, line_no, doc, is_last in pdf[[*LINE_COLUMNS, LAST_LINE]].itertuples(index=False, name=None):
                 if key != row_key:
                     if key is not None:
                         out.append(flush())
                     key, lines, docs, numbers = row_key, 0, [], []
-                lines += line_no != NO_LINE
+                lines, whole = lines + (line_no != NO_LINE), is_last
                 if isinstance(doc, str):
                     docs.append(doc)
                     numbers.append(line_no)
@@ -208,20 +219,20 @@ def _streaming_sender(target: StreamLoadTarget, transport: Transport | None, mar
     return run
 
 
-def _marker_uri(spark: SparkSession, report_path: str, markers: str | None) -> str:
+def marker_uri(spark: SparkSession, report_path: str, markers: str | None) -> str:
     """Where outcomes are remembered: beside the report, on the same storage.
     Resolved here, because a worker would take a bare path for its own disk."""
     uri = qualified_path(spark, markers or report_path.rstrip("/") + "-sent")
     return uri.replace("file:/", "file:///", 1) if not uri.startswith("file://") else uri
 
 
-def _refuse_speculation(spark: SparkSession) -> None:
+def refuse_speculation(spark: SparkSession) -> None:
     """A speculative copy of a task would send its batches a second time."""
     if spark.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
         raise ValueError("bulk loads need spark.speculation=false")
 
 
-def _ship_to_workers() -> None:
+def ship_to_workers() -> None:
     """Send the sender's code with the task, so Python workers need not have
     this package installed (it still may be; then nothing changes)."""
     from pyspark import cloudpickle
@@ -264,14 +275,16 @@ def load_labelled_lines(line_rows: DataFrame, target: StreamLoadTarget, report_p
     their way go out once more under their old labels, which the warehouse
     refuses if it has them.  The report appears only when it is complete."""
     spark: SparkSession = line_rows.sparkSession
-    _refuse_speculation(spark)
+    refuse_speculation(spark)
     if path_exists(spark, report_path):
         raise ValueError(f"there is a report already: {report_path}")
+    batch = Window.partitionBy("run_id", "label").orderBy("line_no")
     rows = (line_rows.select(*LINE_COLUMNS)
             .repartition("run_id", "label")
+            .withColumn(LAST_LINE, F.lead(F.lit(1)).over(batch).isNull())
             .sortWithinPartitions("run_id", "label", "line_no"))
-    _ship_to_workers()
-    sender = _streaming_sender(target, transport, _marker_uri(spark, report_path, markers))
+    ship_to_workers()
+    sender = _streaming_sender(target, transport, marker_uri(spark, report_path, markers))
     written = f"{report_path.rstrip('/')}-unfinished-{uuid.uuid4().hex[:12]}"
     rows.mapInPandas(sender, OUTCOME_SCHEMA).write.parquet(written)
     publish(spark, written, report_path)

@@ -110,6 +110,11 @@ def validate_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.validate_export(hit_lines(spark, tables_dir))
 
 
+def profile_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each field of the documents holds, beside the columns of the typed table."""
+    return quality.profile_fields(hit_lines(spark, tables_dir), [*metadata.FIELDS, *stamps.STAMPED_FIELDS])
+
+
 def typed_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = typed.typed_records(hit_lines(spark, tables_dir), now=REPLAY_NOW, on_error="drop")
     return recs.select("path", "line_no", "data", *metadata.FIELDS)
