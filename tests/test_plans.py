@@ -13,6 +13,12 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def parses(plan: str) -> tuple[int, int]:
+    """JSON parses that every line goes through, and those behind a condition."""
+    behind = plan.count("THEN static_invoke(VariantExpressionEvalUtils.parseJson(")
+    return plan.count("parseJson(") - behind, behind
+
+
 def lines(spark, data_dir):
     return tables.hit_lines(spark, os.path.join(data_dir, "sf0.001"))
 
@@ -21,15 +27,15 @@ def test_flagship_is_one_stage_without_python(spark, data_dir):
     p = plan_of(ingest.enriched_rows(lines(spark, data_dir), now=tables.REPLAY_NOW, on_error="drop"))
     assert "Exchange" not in p
     assert "Python" not in p and "ArrowEval" not in p
-    # One parse of the line, one of a string-valued _source.
-    assert p.count("parseJson(") == 2
+    # One parse of the line, one of a string-valued _source; each once more only where c_md5 is a number that parsing respells.
+    assert parses(p) == (2, 2)
     assert len(p) < 40_000
 
 
 def test_later_filters_do_not_copy_the_parse(spark, data_dir):
     docs = hits.enriched_documents(lines(spark, data_dir), now=tables.REPLAY_NOW, on_error="drop")
     p = plan_of(docs.where("c_md5_source IS NOT NULL AND doc LIKE '%x%'"))
-    assert p.count("parseJson(") == 2
+    assert parses(p) == (2, 2)
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
