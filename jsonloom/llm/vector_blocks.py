@@ -54,7 +54,10 @@ def search(blocks: DataFrame, queries: DataFrame, k: int, find: Callable[[dict],
     """``(query_id, rank, vec_id, score)``: the best ``k`` of all blocks for each query.
 
     Every block of queries meets every block of vectors once; ``find`` gives the
-    best of one such meeting, and only those go on.
+    best of one such meeting, and only those go on. Each task receives one block of
+    vectors and then, one by one, the blocks of queries. They are dealt out rather
+    than joined, as Spark takes the copies of the queries for small and would
+    broadcast them all.
     """
     last = blocks.agg(F.max("block")).first()[0] or 0
     asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(last))).alias("block"),
@@ -62,13 +65,20 @@ def search(blocks: DataFrame, queries: DataFrame, k: int, find: Callable[[dict],
     score = pa.int64() if score_type == "long" else pa.float64()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {"block": None}
         for batch in batches:
             for i in range(batch.num_rows):
-                query, vec, scores = find({n: batch.column(n)[i].as_py() for n in batch.schema.names})
-                yield pa.RecordBatch.from_arrays([pa.array(query, pa.int64()), pa.array(vec, pa.int64()), pa.array(scores, score)],
-                                                 ["query_id", "vec_id", "score"])
+                row = {n: batch.column(n)[i].as_py() for n in batch.schema.names}
+                if row["query_ids"] is None:
+                    held = row
+                elif row["block"] == held["block"]:  # a number may have no vectors
+                    query, vec, scores = find(held | {n: row[n] for n in ("query_ids", "query_values")})
+                    yield pa.RecordBatch.from_arrays([pa.array(query, pa.int64()), pa.array(vec, pa.int64()), pa.array(scores, score)],
+                                                     ["query_id", "vec_id", "score"])
 
     best = F.desc("score") if descending else F.asc("score")
-    found = asked.join(blocks, "block").mapInArrow(run, f"query_id long, vec_id long, score {score_type}")
+    dealt = (blocks.unionByName(asked, allowMissingColumns=True).repartitionById(last + 1, "block")
+             .sortWithinPartitions("block", F.col("query_ids").isNotNull()))
+    found = dealt.mapInArrow(run, f"query_id long, vec_id long, score {score_type}")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(best, "vec_id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

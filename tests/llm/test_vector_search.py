@@ -57,3 +57,10 @@ def test_odd_rows(spark):
     for find in (nearest_neighbours, largest_inner_products):
         assert find(df.limit(0), "id = 1").count() == 0
         assert find(df.where("vec_id = 41"), "id = 41").count() == 0
+
+
+@pytest.mark.parametrize("find", [embedding_neighbours, embedding_inner_products])
+def test_copies_of_queries_are_never_broadcast(spark, data_dir, find):
+    plan = find(spark, os.path.join(data_dir, "sf0.1"))._jdf.queryExecution()
+    plan.executedPlan().execute().count()
+    assert "Broadcast" not in plan.executedPlan().toString()
