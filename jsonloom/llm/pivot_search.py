@@ -3,8 +3,9 @@
 Every vector's distances to a few pivots are computed once. By the triangle
 inequality the largest difference between a query's and a vector's distances is
 a lower bound of their own distance, and so gives an upper bound of their inner
-product. Candidates are evaluated in order of this bound until it falls below
-the k-th best score found, so the result is exact whatever the pivots are.
+product. The candidates with the highest bounds are scored first. Those whose
+bound is below the k-th best of these scores are ruled out, and the others are
+scored together, so the result is exact whatever the pivots are.
 
 Components become ``floor(scale * x)``; scores are exact integers. Vectors that
 are null, empty or hold a null or non-finite component take no part, shorter
@@ -29,42 +30,50 @@ def distances(values: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.stack([((values - p) ** 2).sum(axis=1) for p in pivots], axis=1))
 
 
+def upper_bounds(queries: np.ndarray, values: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """At least the inner product of each query with each vector."""
+    to_queries, to_values = distances(queries, pivots), np.ascontiguousarray(distances(values, pivots).T)
+    squares = (values ** 2).sum(axis=1)
+    out = np.empty((len(queries), len(values)))
+    difference = np.empty(len(values))
+    for own, place, square in zip(out, to_queries, (queries ** 2).sum(axis=1)):
+        own[:] = 0
+        for a, b in zip(place, to_values):
+            np.abs(np.subtract(b, a, out=difference), out=difference)
+            np.maximum(own, difference, out=own)
+        both = squares + square
+        own[:] = (both - own ** 2) / 2 + 1e-9 * both + 1
+    return out
+
+
 def best_of_block(pivots: np.ndarray, k: int):
     """The best ``k`` of one block for each query of another."""
     def find(row: dict) -> tuple:
         ids, values = unpacked(row)
         query_ids, queries = unpacked(row, "query_")
         exact = max(np.abs(values).max(), np.abs(queries).max()) ** 2 * values.shape[1] < 2 ** 52
-        to_values, to_queries = distances(values, pivots), distances(queries, pivots)
-        apart = np.zeros((len(queries), len(values)))
-        for p in range(len(pivots)):
-            np.maximum(apart, np.abs(to_queries[:, p, None] - to_values[None, :, p]), out=apart)
-        squares = (queries ** 2).sum(axis=1)[:, None] + (values ** 2).sum(axis=1)
-        bound = (squares - apart ** 2) / 2 + 1e-9 * squares + 1
-        bound[query_ids[:, None] == ids] = -np.inf
-        order = np.argsort(-bound, axis=1)
-        bound = np.take_along_axis(bound, order, axis=1)
-        top = np.full((len(queries), k), -np.inf if exact else -(1 << 200), float if exact else object)
-        names = np.full((len(queries), k), np.iinfo(np.int64).max)
-        live = np.arange(len(queries))
-        for at in range(0, len(ids), STEP):
-            live = live[(bound[live, at] > -np.inf) & (bound[live, at] >= top[live, -1].astype(float))]
-            if not len(live):
-                break
-            near = order[live, at:at + STEP]
-            if exact:
-                score = np.einsum("qd,qnd->qn", queries[live], values[near])
-            else:
-                score = np.array([[sum(int(a) * int(b) for a, b in zip(queries[q], values[n])) for n in row] for q, row in zip(live, near)], object)
-            score = np.where(bound[live, at:at + STEP] == -np.inf, top.dtype.type(-np.inf) if exact else -(1 << 200), score)
-            scores, found = np.hstack([top[live], score]), np.hstack([names[live], ids[near]])
-            by_id = np.argsort(found, axis=1, kind="stable")
-            scores, found = np.take_along_axis(scores, by_id, 1), np.take_along_axis(found, by_id, 1)
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            top[live], names[live] = np.take_along_axis(scores, best, 1), np.take_along_axis(found, best, 1)
-        some = top > (-np.inf if exact else -(1 << 199))
+        bound = upper_bounds(queries, values, pivots)
+        other = query_ids[:, None] != ids
+        bound[~other] = -np.inf
+        if len(ids) > STEP >= k:
+            near = np.argpartition(bound, -STEP, axis=1)[:, -STEP:]
+            first = np.einsum("qd,qnd->qn", queries, values[near])
+            first[~np.take_along_axis(other, near, 1)] = -np.inf
+            other &= ~(bound < np.partition(first, -k, axis=1)[:, -k, None])
+        if exact:
+            scores = np.where(other, queries @ values.T, -np.inf)
+            if len(ids) > k:
+                other &= scores >= np.partition(scores, -k, axis=1)[:, -k, None]
+            q, n = np.nonzero(other)
+            score = scores[q, n]
+        else:
+            q, n = np.nonzero(other)
+            score = np.array([sum(int(a) * int(b) for a, b in zip(queries[i], values[j])) for i, j in zip(q, n)], object)
+        order = np.argsort(-score, kind="stable")  # ids rise within a block, so ties stay in their order
+        order = order[np.argsort(q[order], kind="stable")]
+        order = order[np.arange(len(q)) - np.searchsorted(q, q) < k]
         limit = np.iinfo(np.int64)
-        return np.repeat(query_ids, some.sum(axis=1)), names[some], [max(limit.min, min(limit.max, int(s))) for s in top[some]]
+        return query_ids[q[order]], ids[n[order]], [max(limit.min, min(limit.max, int(s))) for s in score[order]]
     return find
 
 
