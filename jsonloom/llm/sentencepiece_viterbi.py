@@ -28,7 +28,7 @@ from jsonloom.llm.texthash import BYTE_VALUES, SpanHash, mix, slices
 SPACE = "▁"
 SHORT = 24
 REMEMBERED = 100_000
-SLICE = 1 << 20  # bytes of text that are searched together
+SLICE = 1 << 19  # bytes of text that are searched together
 FILTER = 1 << 21
 FILTER_SHIFT = np.uint64(64 - 21)
 UNKNOWN_PENALTY = 10.0

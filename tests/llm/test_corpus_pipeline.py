@@ -1,5 +1,6 @@
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -54,3 +55,17 @@ def test_unwanted_languages_go_and_missing_labels_are_filled_in(spark, data_dir)
     assert len(wanted & {r.doc_id for r in kept}) > 0.95 * len(wanted)
     assert sum(r.doc_id not in wanted for r in kept) < 0.05 * len(kept)
     assert sum(r.lang == lang[r.doc_id] for r in kept) > 0.95 * len(kept)
+
+
+def test_stages_get_long_texts_in_small_batches(spark, workdir, monkeypatch):
+    spark.range(3000).selectExpr("id doc_id", "repeat('long text ', 1000) text").coalesce(1).write.parquet(f"{workdir}/documents.parquet")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n_rows", "n_bytes"])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", lambda spark, docs, sf_dir: docs.mapInArrow(sizes, "n_rows long, n_bytes long"))])
+    before = spark.conf.get(corpus_pipeline.BATCH_BYTES)
+    got = corpus_pipeline.run(spark, workdir).collect()
+    assert sum(r.n_rows for r in got) == 3000 and max(r.n_bytes for r in got) < 5 << 20
+    assert spark.conf.get(corpus_pipeline.BATCH_BYTES) == before
