@@ -8,11 +8,14 @@ chunks of four minima. Each chunk is therefore filed under the four keys that
 leave out one of its minima, and the pair meets under one of them.
 
 Documents with equal sets form one class, compared once. Pairs within a key are
-not listed: first each class is compared with the smallest class of its keys,
-then with its nearest class that is still in another group, and last with all
-remaining ones in other groups that the index allows. A parity sketch rules
-pairs out before that: equal shingles cancel in it, so it never shows more
-differences than two sets have. Every link is confirmed on the full sets.
+not listed: first each class is compared with the smallest class of its keys.
+Then each key names just enough pairs to join its groups, fewer than it has
+classes. Only where one of these turns out not to be similar do groups stay
+apart, and there all remaining pairs that the index allows are compared. A pair
+that meets under several keys counts under the first of them alone. A parity
+sketch rules pairs out before that: equal shingles cancel in it, so it never
+shows more differences than two sets have. Every link is confirmed on the full
+sets.
 
 Null, empty and blank texts have no shingles and are linked with nothing. A
 text shorter than a shingle counts as one shingle. Null ids are left out, since
@@ -35,8 +38,9 @@ from jsonloom.llm.texthash import BYTE_VALUES, SpanHash, joined, lowered, mix, s
 MINIMA, DISTANCE, CHUNK = 40, 19, 4
 FACTORS = (mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 BLOCK = 2048
-NEAREST_ROUNDS = 1
+JOINING_ROUNDS = 1
 PARITY_BITS = 2048
+SLOT = np.uint64(63)
 
 
 def parities(flat: np.ndarray, sizes: np.ndarray) -> list[bytes]:
@@ -91,7 +95,10 @@ def signatures(size: int):
 
 
 def index_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """File each class under its chunks, every one with each of its minima left out in turn."""
+    """File each class under its chunks, every one with each of its minima left out in turn.
+
+    The last six bits of a key tell which chunk and which minimum that is.
+    """
     for batch in batches:
         minima = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, MINIMA)
         for chunk in range(MINIMA // CHUNK):
@@ -100,32 +107,45 @@ def index_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for k in range(CHUNK):
                     if k != out:
                         key = key << np.uint64(16) ^ minima[:, chunk * CHUNK + k] ^ key >> np.uint64(48)
-                yield pa.RecordBatch.from_arrays([pa.array(mix(key).view(np.int64)), batch.column("id")], ["key", "id"])
+                key = mix(key) & ~SLOT | np.uint64(chunk * CHUNK + out)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), batch.column("id")], ["key", "id"])
+
+
+def first_slots(same: np.ndarray) -> np.ndarray:
+    """The first key that each pair shares, from which of its minima are equal."""
+    same = same.reshape(-1, MINIMA // CHUNK, CHUNK)
+    chunk = np.argmax(same.sum(axis=2) >= CHUNK - 1, axis=1)
+    return chunk * CHUNK + np.argmin(same[np.arange(len(same)), chunk], axis=1)
 
 
-def pairs_apart(nearest: bool, percent: int):
+def pairs_apart(joining: bool, percent: int):
     """Pairs of classes under one key that can be similar enough but whose groups differ.
 
-    ``nearest`` keeps one partner of each class. Rows arrive sorted by key and block.
+    ``joining`` gives only pairs that join groups which no earlier pair of the
+    key has joined, the nearest first. Rows arrive sorted by key and block.
     """
     def close(rows: list[tuple]) -> list[tuple]:
         *columns, minima, parity = zip(*rows)
-        _, low, high, block, ids, sizes, groups = map(np.array, columns)
+        key, low, high, block, ids, sizes, groups = map(np.array, columns)
+        slot = int(key[0]) & int(SLOT)
         minima = np.frombuffer(b"".join(minima), np.uint16).reshape(-1, MINIMA)
         parity = np.frombuffer(b"".join(parity), np.uint64).reshape(len(ids), -1)
         out = []
-        for i in range(len(ids)):
+        for i in np.flatnonzero((low == high) | (block == high)):
             j = np.flatnonzero((groups != groups[i]) & (ids < ids[i] if low[0] == high[0] else block != block[i])
                                & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
             differ = np.bitwise_count(parity[j] ^ parity[i]).sum(axis=1, dtype=np.int64)
             j = j[(100 + percent) * differ <= (100 - percent) * (sizes[j] + sizes[i])]
-            apart = (minima[j] != minima[i]).sum(axis=1)
-            j, apart = j[apart <= DISTANCE], apart[apart <= DISTANCE]
-            if nearest and len(j):
-                best = np.argmin(apart)
-                j, apart = j[best:best + 1], apart[best:best + 1]
-            if low[0] == high[0] or block[i] == high[0]:
-                out += [(int(ids[i]), int(ids[k]), int(d)) for k, d in zip(j, apart)]
+            same = minima[j] == minima[i]
+            apart = MINIMA - same.sum(axis=1)
+            wanted = (apart <= DISTANCE) & (first_slots(same) == slot)
+            j = j[wanted][np.argsort(apart[wanted], kind="stable")]
+            while len(j):
+                out += [(int(ids[i]), int(k)) for k in ids[j[:1] if joining else j]]
+                if not joining:
+                    break
+                groups[groups == groups[j[0]]] = groups[i]
+                j = j[groups[j] != groups[i]]
         return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +154,7 @@ def pairs_apart(nearest: bool, percent: int):
         def flush() -> Iterator[pa.RecordBatch]:
             found = close(rows) if len({r[6] for r in rows}) > 1 else []
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b", "apart"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
 
         for batch in batches:
             for r in zip(*(c.to_pylist() for c in batch.columns)):
@@ -200,9 +220,8 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str =
     candidates = stored(candidates, "candidates")
     first = met.where("id <> first").groupBy("id").agg(F.min("first").alias("b")).select(F.col("id").alias("a"), "b")
     links = stored(confirmed(candidates, first, shingle, percent), "links")
-    for turn in range(NEAREST_ROUNDS + 1):
+    for turn in range(JOINING_ROUNDS + 1):
         groups = stored(components(links), "groups")
-        nearest = turn < NEAREST_ROUNDS
         sides = (met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
                  .join(classes.select("id", F.col("n").alias("size"), "signature", "parity"), "id"))
         mixed = sides.groupBy("key").agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
@@ -212,10 +231,8 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text_column: str =
                  .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                          "block", "id", "size", "component", "signature", "parity"))
         pairs = (dealt.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-                 .mapInArrow(pairs_apart(nearest, percent), "a long, b long, apart long"))
-        if nearest:
-            pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
-        pairs = stored(pairs.select("a", "b").distinct(), "pairs")
+                 .mapInArrow(pairs_apart(turn < JOINING_ROUNDS, percent), "a long, b long"))
+        pairs = stored(pairs, "pairs")
         more = stored(confirmed(candidates, pairs, shingle, percent), "links")
         links = links.union(more)
     groups = components(links)

@@ -1,6 +1,8 @@
 import random
 import re
+from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from jsonloom.llm import near_dedup
@@ -59,5 +61,28 @@ def test_groups_equal_all_pairs(spark, monkeypatch, block):
     assert got == {i: (len(s), want[i], want[i] == i) for i, s in enumerate(sets)}
 
 
+def test_near_copies_are_joined_by_few_pairs():
+    rng = random.Random(5)
+    base, rows = [f"w{rng.randrange(900)}" for _ in range(300)], []
+    for i in range(80):
+        copy = list(base)
+        copy[rng.randrange(300)] = f"new{i}"
+        rows.append((i, " ".join(copy)))
+    texts = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["id", "text"])
+    signed = pa.Table.from_batches(near_dedup.signatures(4)([texts])).combine_chunks().to_batches()
+    classes = {r["id"]: r for r in signed[0].to_pylist()}
+    met = defaultdict(list)
+    for batch in near_dedup.index_keys(signed):
+        for r in batch.to_pylist():
+            met[r["key"]].append(r["id"])
+    pairs = []
+    for key, ids in met.items():
+        sides = [(key, 0, 0, 0, i, classes[i]["n"], i, classes[i]["signature"], classes[i]["parity"]) for i in ids]
+        for batch in near_dedup.pairs_apart(True, 80)([pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*sides)], list("klhbingsp"))]):
+            pairs += zip(batch.column("a").to_pylist(), batch.column("b").to_pylist())
+    assert set(smallest_reachable(range(80), pairs).values()) == {0}
+    assert len(pairs) == len(set(pairs)) < 8 * 80
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
