@@ -15,7 +15,10 @@ how often each feature was seen before each branch, so the first step only count
 Texts are encoded once into chunks that know each of their distinct words by a
 64-bit hash. For counting, a chunk sends every distinct word once, to the bucket
 of its hash range, and gets the corpus counts back in the same order, so a very
-frequent word costs no more than a rare one.
+frequent word costs no more than a rare one. Only the tokens of a chunk meet
+these counts, once the model has scored its texts.
+
+Tokens, weights and sums are packed, without loss, before they are stored or sent.
 
 Words are parted by the space and the bytes 9 to 13; A to Z are lowered. Every
 text ends with one end token, so null and empty texts hold just that one.
@@ -32,7 +35,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jsonloom.llm.frames import stored
+from jsonloom.llm.frames import small_batches, stored
 from jsonloom.llm.texthash import BYTE_VALUES, SpanHash, joined, lowered, mix, slices, words
 
 WAYS, FACTORS = 16, 3  # branches of a softmax; softmaxes on the way to a group, the first two of which name the class
@@ -51,6 +54,18 @@ BUCKET_WORDS = 1_000_000
 END, START = np.uint64(1), np.uint64(2)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """The values compressed, all first bytes before all second ones and so on."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, count: int, kind: type) -> np.ndarray:
+    """The ``count`` values that ``pack`` was given."""
+    width = np.dtype(kind).itemsize
+    data = np.frombuffer(pa.decompress(packed, count * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(data.reshape(width, count).T).view(kind).ravel()
+
+
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash and class of every token of the texts, and the number of tokens of each."""
     data, offsets = joined(texts)
@@ -76,11 +91,11 @@ def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         train = np.concatenate(train)
         names, first, at = np.unique(hashes, return_index=True, return_inverse=True)
         learned = np.bincount(at[np.repeat(train, sizes)], minlength=len(names))
-        columns = {"names": names, "classes": classes[first], "learned": learned.astype(np.int32), "tokens": at.astype(np.int32),
-                   "sizes": sizes.astype(np.int64), "train": train}
+        columns = {"names": names.tobytes(), "classes": classes[first].tobytes(), "learned": learned.astype(np.int32).tobytes(),
+                   "tokens": pack(at.astype(np.int32)), "sizes": sizes.astype(np.int64).tobytes(), "train": train.tobytes()}
         return pa.RecordBatch.from_arrays(
             [pa.array([(TaskContext.get().partitionId() << 32) + made], pa.int64()), pa.array([len(names)], pa.int64()),
-             pa.array([[i for part in ids for i in part]], pa.list_(pa.int64()))] + [pa.array([v.tobytes()], pa.binary()) for v in columns.values()],
+             pa.array([[i for part in ids for i in part]], pa.list_(pa.int64()))] + [pa.array([v], pa.binary()) for v in columns.values()],
             ["chunk", "n_names", "ids", *columns])
 
     for batch in slices(batches, "text"):
@@ -143,8 +158,8 @@ def contexts(names: np.ndarray, classes: np.ndarray, sizes: np.ndarray) -> np.nd
     one = before(names, START)
     two = before(one, START)
     kind = before(classes, START_CLASS).astype(np.uint64)
-    found = [mix(v + np.uint64(i << 56)) for i, v in enumerate((one, two, one * np.uint64(3) + mix(two), kind))]
-    return np.stack([(v >> np.uint64(32)).astype(np.uint32) for v in found])
+    return np.stack([(mix(v + np.uint64(i << 56)) >> np.uint64(32)).astype(np.uint32)
+                     for i, v in enumerate((one, two, one * np.uint64(3) + mix(two), kind))])
 
 
 class Branches:
@@ -179,39 +194,56 @@ class Branches:
 
 def add_gradients(branches: Branches, weights: np.ndarray | None, size: int):
     """Sums by feature and branch over the training tokens of a task: gradients, or how often each was seen if there are no weights yet."""
+    packed = None if weights is None else pack(weights.ravel())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, ways = np.zeros(size, np.float32), np.arange(WAYS)
+        sums, pairs = np.zeros(size, np.float32), np.arange(WAYS // 2)
+        table = None if packed is None else unpack(packed, size, np.float32).reshape(-1, WAYS)
         for batch in batches:
             for i in range(batch.num_rows):
-                names, kinds, at, sizes, train = (np.frombuffer(batch.column(c)[i].as_py(), t) for c, t in (
-                    ("names", np.uint64), ("classes", np.uint8), ("tokens", np.int32), ("sizes", np.int64), ("train", bool)))
+                names, kinds, sizes, train = (np.frombuffer(batch.column(c)[i].as_py(), t) for c, t in (
+                    ("names", np.uint64), ("classes", np.uint8), ("sizes", np.int64), ("train", bool)))
+                at = unpack(batch.column("tokens")[i].as_py(), int(sizes.sum()), np.int32)
                 learned = np.flatnonzero(np.repeat(train, sizes))
                 context, group = contexts(names[at], kinds[at], sizes)[:, learned], groups(names, kinds)[at[learned]]
-                if weights is None:
+                if table is None:
+                    seen = np.empty((FACTORS, len(group)), np.intp)
                     for feature in context:
-                        seen = branches.find(feature[None], group)[0] * WAYS + branches.taken.take(group, axis=1)
+                        for s in range(0, len(group), SLICE_TOKENS):
+                            part = group[s:s + SLICE_TOKENS]
+                            seen[:, s:s + SLICE_TOKENS] = branches.find(feature[None, s:s + SLICE_TOKENS], part)[0] * WAYS + branches.taken.take(part, axis=1)
                         sums += np.bincount(seen.ravel(), minlength=size)
                     continue
                 for s in range(0, len(group), SLICE_TOKENS):
                     part = group[s:s + SLICE_TOKENS]
                     rows = branches.find(context[:, s:s + SLICE_TOKENS], part)
                     # An unpickled array has a dtype object of its own, with which ``add.at`` is many times slower.
-                    missed = -branches.predict(weights, rows, part).view(np.float32)
+                    missed = -branches.predict(table, rows, part).view(np.float32)
                     missed[np.arange(FACTORS)[:, None], np.arange(len(part)), branches.taken.take(part, axis=1)] += 1
-                    for feature in rows:
-                        np.add.at(sums, (feature[:, :, None] * WAYS + ways).ravel(), missed.ravel())
+                    for feature in rows:  # a complex number adds two branches at once
+                        np.add.at(sums.view(np.complex64), (feature[:, :, None] * (WAYS // 2) + pairs).ravel(), missed.ravel().view(np.complex64))
         for b in range(0, size, BLOCK):
             if sums[b:b + BLOCK].any():
-                yield pa.RecordBatch.from_arrays([pa.array([b]), pa.array([sums[b:b + BLOCK].tobytes()], pa.binary())], ["block", "sums"])
+                yield pa.RecordBatch.from_arrays([pa.array([b]), pa.array([pack(sums[b:b + BLOCK])], pa.binary())], ["block", "sums"])
     return run
 
 
 def add_blocks(table: pa.Table) -> pa.Table:
     """The sums of one block over all tasks."""
-    total = sum(np.frombuffer(v.as_py(), np.float32).astype(np.float64) for v in table.column("sums"))
+    total = sum(unpack(v.as_py(), BLOCK, np.float32).astype(np.float64) for v in table.column("sums"))
     return pa.table({"block": table.column("block")[:1], "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
 
+def first_step(branches: Branches, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights after one step from zero, and the damping of every step, from how often each feature was seen before each branch."""
+    chance = np.full_like(seen, 1 / WAYS)
+    owned = np.repeat(branches.chances, branches.rows.astype(np.intp), axis=0)
+    chance[:len(owned)] = owned
+    often = seen.sum(axis=1, keepdims=True)
+    gradient, damping = seen - often * chance, often * chance * (1 - chance) + PRIOR
+    return np.clip(gradient / damping, -2, 2) * np.float32(PACE), damping
+
+
 def fit(chunks: DataFrame, branches: Branches, train_tokens: int, size: int) -> np.ndarray:
     """The table of weights that the training tokens teach: rows by branches."""
     shares = chunks.select("names", "classes", "tokens", "sizes", "train").coalesce(4 + train_tokens // SHARE_TOKENS)
@@ -219,47 +251,58 @@ def fit(chunks: DataFrame, branches: Branches, train_tokens: int, size: int) ->
     def total(weights: np.ndarray | None) -> np.ndarray:
         table = np.zeros(size, np.float32)
         sums = shares.mapInArrow(add_gradients(branches, weights, size), "block long, sums binary")
-        for r in sums.groupBy("block").applyInArrow(add_blocks, "block long, sums binary").collect():
+        for r in sums.groupBy("block").applyInArrow(add_blocks, "block long, sums binary").toLocalIterator():
             table[r["block"]:r["block"] + BLOCK] = np.frombuffer(r["sums"], np.float32)
         return table.reshape(-1, WAYS)
 
-    seen = total(None)
-    chance = np.full_like(seen, 1 / WAYS)
-    owned = np.repeat(branches.chances, branches.rows.astype(np.intp), axis=0)
-    chance[:len(owned)] = owned
-    often = seen.sum(axis=1, keepdims=True)
-    gradient, damping = seen - often * chance, often * chance * (1 - chance) + PRIOR
-    weights = np.clip(gradient / damping, -2, 2) * np.float32(PACE)
+    weights, damping = first_step(branches, total(None))
     for _ in range(STEPS - 1):
         weights += np.clip((total(weights) - PRIOR * weights) / damping, -2, 2) * np.float32(PACE)
     return weights
 
 
-def score_chunks(branches: Branches, weights: np.ndarray, totals: np.ndarray):
-    """Scores of the texts of each chunk."""
-    train_tokens, distinct = int(totals[:GROUPS].sum()), int(totals[GROUPS:].sum())
+def score_groups(branches: Branches, weights: np.ndarray, totals: np.ndarray):
+    """What the model adds to the word counts of each text: the way to the group of every token, and the group's mass."""
     inside = np.log10(totals[:GROUPS] + totals[GROUPS:] + 1)
+    packed, size = pack(weights.ravel()), weights.size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = unpack(packed, size, np.float32).reshape(-1, WAYS)
         for batch in batches:
             for i in range(batch.num_rows):
-                names, kinds, at, sizes = (np.frombuffer(batch.column(c)[i].as_py(), t) for c, t in (
-                    ("names", np.uint64), ("classes", np.uint8), ("tokens", np.int32), ("sizes", np.int64)))
-                counts = np.frombuffer(b"".join(r["counts"] for r in sorted(batch.column("replies")[i].as_py(), key=lambda r: r["bucket"])), np.int64)
-                context, group = contexts(names[at], kinds[at], sizes), groups(names, kinds)
-                alone = np.log10(counts + 1)
-                score, group = (alone - inside[group])[at], group[at]
+                names, kinds, sizes = (np.frombuffer(batch.column(c)[i].as_py(), t) for c, t in (
+                    ("names", np.uint64), ("classes", np.uint8), ("sizes", np.int64)))
+                at = unpack(batch.column("tokens")[i].as_py(), int(sizes.sum()), np.int32)
+                context, group = contexts(names[at], kinds[at], sizes), groups(names, kinds)[at]
+                score = -inside[group]
                 for s in range(0, len(at), SLICE_TOKENS):
                     part = group[s:s + SLICE_TOKENS]
-                    chances = branches.predict(weights, branches.find(context[:, s:s + SLICE_TOKENS], part), part)
+                    chances = branches.predict(table, branches.find(context[:, s:s + SLICE_TOKENS], part), part)
                     taken = np.take_along_axis(chances, branches.taken.take(part, axis=1)[:, :, None], axis=2)
                     score[s:s + SLICE_TOKENS] += np.log10(taken[:, :, 0]).sum(axis=0)
+                sums = np.add.reduceat(score, np.cumsum(sizes) - sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(c).slice(i, 1) for c in ("chunk", "ids", "tokens", "sizes")] + [pa.array([sums.tobytes()], pa.binary())],
+                    ["chunk", "ids", "tokens", "sizes", "sums"])
+    return run
+
+
+def add_counts(totals: np.ndarray):
+    """Scores of the texts of each chunk, from the counts of its words and what the model adds."""
+    train_tokens, distinct = int(totals[:GROUPS].sum()), int(totals[GROUPS:].sum())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                sizes, sums = (np.frombuffer(batch.column(c)[i].as_py(), t) for c, t in (("sizes", np.int64), ("sums", np.float64)))
+                at = unpack(batch.column("tokens")[i].as_py(), int(sizes.sum()), np.int32)
+                counts = np.frombuffer(b"".join(r["counts"] for r in sorted(batch.column("replies")[i].as_py(), key=lambda r: r["bucket"])), np.int64)
                 first = np.cumsum(sizes) - sizes
-                add = lambda v: np.add.reduceat(v, first)
+                alone = np.add.reduceat(np.log10(counts + 1)[at], first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("ids")[i].values, pa.array(sizes), pa.array(add((counts > 0)[at].astype(np.int64))),
-                     pa.array(np.full(len(sizes), train_tokens)), pa.array(add((alone - np.log10(train_tokens + distinct + 1))[at])),
-                     pa.array(add(score))], ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+                    [batch.column("ids")[i].values, pa.array(sizes), pa.array(np.add.reduceat((counts > 0)[at].astype(np.int64), first)),
+                     pa.array(np.full(len(sizes), train_tokens)), pa.array(alone - sizes * np.log10(train_tokens + distinct + 1)),
+                     pa.array(alone + sums)], ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
     return run
 
 
@@ -284,10 +327,13 @@ def score_texts(df: DataFrame, id_column: str = "doc_id", text_column: str = "te
     train_tokens = int(totals[:GROUPS].sum())
     size = 1 << min(max(train_tokens.bit_length() - 2, LEAST_BITS), MOST_BITS)
     branches = Branches(totals, size)
-    weights = fit(chunks, branches, train_tokens, size)
+    with small_batches(df.sparkSession):
+        weights = fit(chunks, branches, train_tokens, size)
     answered = replies.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "counts")).alias("replies"))
-    return (chunks.select("chunk", "ids", "names", "classes", "tokens", "sizes").join(answered, "chunk")
-            .mapInArrow(score_chunks(branches, weights, totals),
+    return (chunks.select("chunk", "ids", "names", "classes", "tokens", "sizes")
+            .mapInArrow(score_groups(branches, weights, totals), "chunk long, ids array<long>, tokens binary, sizes binary, sums binary")
+            .join(answered, "chunk")
+            .mapInArrow(add_counts(totals),
                         "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 

@@ -102,6 +102,19 @@ def test_words_with_the_same_ending_are_different_contexts(spark):
     assert score[0] > score[1] + 0.3 and score[2] > score[3] + 0.3
 
 
+def test_sums_are_sent_packed(spark, monkeypatch):
+    kept, stored = {}, lm.stored
+    monkeypatch.setattr(lm, "stored", lambda df, name: kept.setdefault(name, stored(df, name)))
+    df = spark.createDataFrame([(i, " ".join(f"w{i * k % 997}" for k in range(200)), True) for i in range(100)], "doc_id long, text string, train boolean")
+    lm.score_texts(df)
+    size = 1 << lm.LEAST_BITS
+    branches = lm.Branches(np.ones(2 * lm.GROUPS, np.int64), size)
+    sent = pa.Table.from_batches(lm.add_gradients(branches, None, size)(kept["encoded-texts"].toArrow().to_batches()))
+    assert sum(len(v.as_py()) for v in sent.column("sums")) < size
+    values = np.random.default_rng(3).normal(size=1000).astype(np.float32)
+    assert (lm.unpack(lm.pack(values), 1000, np.float32) == values).all()
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(1, None, True, 0), (2, "", False, 0), (None, "A a\tb", None, 0), (2, "", False, 0)],
                                "doc_id long, text string, train boolean, score int")
