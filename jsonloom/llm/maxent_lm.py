@@ -19,6 +19,8 @@ frequent word costs no more than a rare one. Only the tokens of a chunk meet
 these counts, once the model has scored its texts.
 
 Tokens, weights and sums are packed, without loss, before they are stored or sent.
+The features of a chunk's tokens take many times the room of the packed tokens, so
+they are made for a slice of the tokens at a time.
 
 Words are parted by the space and the bytes 9 to 13; A to Z are lowered. Every
 text ends with one end token, so null and empty texts hold just that one.
@@ -162,6 +164,35 @@ def contexts(names: np.ndarray, classes: np.ndarray, sizes: np.ndarray) -> np.nd
                      for i, v in enumerate((one, two, one * np.uint64(3) + mix(two), kind))])
 
 
+def token_slices(chunks: pa.RecordBatch, i: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Features and groups of the tokens of one chunk, and where each slice of them lies."""
+    names, classes, sizes = (np.frombuffer(chunks.column(c)[i].as_py(), t) for c, t in (
+        ("names", np.uint64), ("classes", np.uint8), ("sizes", np.int64)))
+    at, begin = unpack(chunks.column("tokens")[i].as_py(), int(sizes.sum()), np.int32), np.cumsum(sizes) - sizes
+    group = groups(names, classes)
+    for start in range(0, len(at), SLICE_TOKENS):
+        stop, known = min(start + SLICE_TOKENS, len(at)), min(start, 2)  # features look back over two tokens
+        first = start - known
+        inner = begin[np.searchsorted(begin, first, side="right"):np.searchsorted(begin, stop)]
+        part = at[first:stop]
+        context = contexts(names[part], classes[part], np.diff(np.r_[first, inner, stop]))
+        yield slice(start, stop), context[:, known:], group[part[known:]]
+
+
+def training_slices(chunks: pa.RecordBatch, i: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Features and groups of the training tokens of one chunk, in slices of the same size but for the last."""
+    sizes, train = (np.frombuffer(chunks.column(c)[i].as_py(), t) for c, t in (("sizes", np.int64), ("train", bool)))
+    learned = np.repeat(train, sizes)
+    context, group = np.zeros((4, 0), np.uint32), np.zeros(0, np.int64)
+    for where, more, kinds in token_slices(chunks, i):
+        context, group = np.concatenate([context, more[:, learned[where]]], axis=1), np.r_[group, kinds[learned[where]]]
+        if len(group) >= SLICE_TOKENS:
+            yield context[:, :SLICE_TOKENS], group[:SLICE_TOKENS]
+            context, group = context[:, SLICE_TOKENS:], group[SLICE_TOKENS:]
+    if len(group):
+        yield context, group
+
+
 class Branches:
     """The softmaxes that lead to each group, their chances by corpus counts alone, and the table rows that each one owns."""
 
@@ -197,34 +228,23 @@ def add_gradients(branches: Branches, weights: np.ndarray | None, size: int):
     packed = None if weights is None else pack(weights.ravel())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, pairs = np.zeros(size, np.float32), np.arange(WAYS // 2)
+        sums, pairs = np.zeros(size, np.int32 if packed is None else np.float32), np.arange(WAYS // 2)
         table = None if packed is None else unpack(packed, size, np.float32).reshape(-1, WAYS)
         for batch in batches:
             for i in range(batch.num_rows):
-                names, kinds, sizes, train = (np.frombuffer(batch.column(c)[i].as_py(), t) for c, t in (
-                    ("names", np.uint64), ("classes", np.uint8), ("sizes", np.int64), ("train", bool)))
-                at = unpack(batch.column("tokens")[i].as_py(), int(sizes.sum()), np.int32)
-                learned = np.flatnonzero(np.repeat(train, sizes))
-                context, group = contexts(names[at], kinds[at], sizes)[:, learned], groups(names, kinds)[at[learned]]
-                if table is None:
-                    seen = np.empty((FACTORS, len(group)), np.intp)
-                    for feature in context:
-                        for s in range(0, len(group), SLICE_TOKENS):
-                            part = group[s:s + SLICE_TOKENS]
-                            seen[:, s:s + SLICE_TOKENS] = branches.find(feature[None, s:s + SLICE_TOKENS], part)[0] * WAYS + branches.taken.take(part, axis=1)
-                        sums += np.bincount(seen.ravel(), minlength=size)
-                    continue
-                for s in range(0, len(group), SLICE_TOKENS):
-                    part = group[s:s + SLICE_TOKENS]
-                    rows = branches.find(context[:, s:s + SLICE_TOKENS], part)
+                for context, group in training_slices(batch, i):
+                    rows, taken = branches.find(context, group), branches.taken.take(group, axis=1)
+                    if table is None:
+                        np.add.at(sums, (rows * WAYS + taken).ravel(), np.int32(1))
+                        continue
                     # An unpickled array has a dtype object of its own, with which ``add.at`` is many times slower.
-                    missed = -branches.predict(table, rows, part).view(np.float32)
-                    missed[np.arange(FACTORS)[:, None], np.arange(len(part)), branches.taken.take(part, axis=1)] += 1
+                    missed = -branches.predict(table, rows, group).view(np.float32)
+                    missed[np.arange(FACTORS)[:, None], np.arange(len(group)), taken] += 1
                     for feature in rows:  # a complex number adds two branches at once
                         np.add.at(sums.view(np.complex64), (feature[:, :, None] * (WAYS // 2) + pairs).ravel(), missed.ravel().view(np.complex64))
         for b in range(0, size, BLOCK):
             if sums[b:b + BLOCK].any():
-                yield pa.RecordBatch.from_arrays([pa.array([b]), pa.array([pack(sums[b:b + BLOCK])], pa.binary())], ["block", "sums"])
+                yield pa.RecordBatch.from_arrays([pa.array([b]), pa.array([pack(sums[b:b + BLOCK].astype(np.float32))], pa.binary())], ["block", "sums"])
     return run
 
 
@@ -270,20 +290,14 @@ def score_groups(branches: Branches, weights: np.ndarray, totals: np.ndarray):
         table = unpack(packed, size, np.float32).reshape(-1, WAYS)
         for batch in batches:
             for i in range(batch.num_rows):
-                names, kinds, sizes = (np.frombuffer(batch.column(c)[i].as_py(), t) for c, t in (
-                    ("names", np.uint64), ("classes", np.uint8), ("sizes", np.int64)))
-                at = unpack(batch.column("tokens")[i].as_py(), int(sizes.sum()), np.int32)
-                context, group = contexts(names[at], kinds[at], sizes), groups(names, kinds)[at]
-                score = -inside[group]
-                for s in range(0, len(at), SLICE_TOKENS):
-                    part = group[s:s + SLICE_TOKENS]
-                    chances = branches.predict(table, branches.find(context[:, s:s + SLICE_TOKENS], part), part)
-                    taken = np.take_along_axis(chances, branches.taken.take(part, axis=1)[:, :, None], axis=2)
-                    score[s:s + SLICE_TOKENS] += np.log10(taken[:, :, 0]).sum(axis=0)
+                sizes = np.frombuffer(batch.column("sizes")[i].as_py(), np.int64)
+                score = np.empty(int(sizes.sum()))
+                for where, context, group in token_slices(batch, i):
+                    chances = branches.predict(table, branches.find(context, group), group)
+                    taken = np.take_along_axis(chances, branches.taken.take(group, axis=1)[:, :, None], axis=2)
+                    score[where] = np.log10(taken[:, :, 0]).sum(axis=0) - inside[group]
                 sums = np.add.reduceat(score, np.cumsum(sizes) - sizes)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(c).slice(i, 1) for c in ("chunk", "ids", "tokens", "sizes")] + [pa.array([sums.tobytes()], pa.binary())],
-                    ["chunk", "ids", "tokens", "sizes", "sums"])
+                yield pa.RecordBatch.from_arrays([batch.column("chunk").slice(i, 1), pa.array([sums.tobytes()], pa.binary())], ["chunk", "sums"])
     return run
 
 
@@ -316,7 +330,8 @@ def score_texts(df: DataFrame, id_column: str = "doc_id", text_column: str = "te
     rows = df.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                      F.coalesce(F.col(train_column), F.lit(False)).alias("train"))
     binary = ", ".join(f"{c} binary" for c in ("names", "classes", "learned", "tokens", "sizes", "train"))
-    chunks = stored(rows.mapInArrow(encode, f"chunk long, n_names long, ids array<long>, {binary}"), "encoded-texts")
+    with small_batches(df.sparkSession):
+        chunks = stored(rows.mapInArrow(encode, f"chunk long, n_names long, ids array<long>, {binary}"), "encoded-texts")
     buckets = max(1, -(-(chunks.agg(F.sum("n_names")).first()[0] or 0) // BUCKET_WORDS))
     sent = chunks.select("chunk", "names", "classes", "learned").mapInArrow(
         send_words(buckets), "bucket int, chunk long, names binary, classes binary, learned binary")
@@ -329,10 +344,10 @@ def score_texts(df: DataFrame, id_column: str = "doc_id", text_column: str = "te
     branches = Branches(totals, size)
     with small_batches(df.sparkSession):
         weights = fit(chunks, branches, train_tokens, size)
+        scored = stored(chunks.select("chunk", "names", "classes", "tokens", "sizes")
+                        .mapInArrow(score_groups(branches, weights, totals), "chunk long, sums binary"), "model-scores")
     answered = replies.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "counts")).alias("replies"))
-    return (chunks.select("chunk", "ids", "names", "classes", "tokens", "sizes")
-            .mapInArrow(score_groups(branches, weights, totals), "chunk long, ids array<long>, tokens binary, sizes binary, sums binary")
-            .join(answered, "chunk")
+    return (chunks.select("chunk", "ids", "tokens", "sizes").join(scored, "chunk").join(answered, "chunk")
             .mapInArrow(add_counts(totals),
                         "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 

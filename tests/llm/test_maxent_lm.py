@@ -1,8 +1,10 @@
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -115,6 +117,39 @@ def test_sums_are_sent_packed(spark, monkeypatch):
     assert (lm.unpack(lm.pack(values), 1000, np.float32) == values).all()
 
 
+@pytest.fixture()
+def chunk(monkeypatch):
+    """About 500,000 tokens as one chunk, read in slices of 1,000."""
+    monkeypatch.setattr(lm, "SLICE_TOKENS", 1000)
+    monkeypatch.setattr(lm, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    texts = pa.array([" ".join(f"w{i * k % 997}" for k in range(i % 700)) for i in range(1500)])
+    found, = lm.encode([pa.record_batch({"id": pa.array(range(1500)), "text": texts, "train": pa.array([i % 7 != 2 for i in range(1500)])})])
+    return texts, found
+
+
+def test_slices_of_a_chunk_hold_the_features_of_whole_texts(chunk):
+    texts, found = chunk
+    names, kinds, sizes = lm.tokens(texts)
+    where, context, group = zip(*lm.token_slices(found, 0))
+    assert [w.start for w in where] == list(range(0, len(names), 1000))
+    assert (np.concatenate(context, axis=1) == lm.contexts(names, kinds, sizes)).all()
+    assert (np.concatenate(group) == lm.groups(names, kinds)).all()
+
+
+def test_memory_of_a_chunk_stays_near_that_of_its_tokens(chunk):
+    found = chunk[1]
+    n_tokens = np.frombuffer(found.column("sizes")[0].as_py(), np.int64).sum()
+    size, totals = 1 << lm.LEAST_BITS, np.ones(2 * lm.GROUPS, np.int64)
+    branches, weights = lm.Branches(totals, size), np.zeros((size // lm.WAYS, lm.WAYS), np.float32)
+    for step in lm.add_gradients(branches, None, size), lm.add_gradients(branches, weights, size), lm.score_groups(branches, weights, totals):
+        tracemalloc.start()
+        try:
+            assert list(step([found]))
+            assert tracemalloc.get_traced_memory()[1] < 32 * n_tokens
+        finally:
+            tracemalloc.stop()
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(1, None, True, 0), (2, "", False, 0), (None, "A a\tb", None, 0), (2, "", False, 0)],
                                "doc_id long, text string, train boolean, score int")
