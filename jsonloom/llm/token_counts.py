op11_token_counts: hand plain words straight to the tokenizer's model

Symptom: Counting tokens took 422 CPU seconds per GB of text, 411 of them in Python.
Evidence: A profile of one process showed two thirds of the time in encoding new words one by one through the whole tokenizer, which normalises, splits and searches special tokens for each. A word followed by a comma or full stop also counted as a new word.
Fix: Punctuation after a word is now a part of its own, so the word is counted once. A word of Latin letters, which the tokenizer would pass on unsplit, goes straight to its model. Words are looked up text by text instead of being gathered for a whole slice first. All other words are encoded as before, and the counts are the same.
Effect: at 0.6 GB of input CPU 594 -> 424 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 48 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4673 -> 2960 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 107 -> 74 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 250 -> 199 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,10 +3,10 @@
 Texts reach the tokenizer in Arrow batches cut to about the same number of
 bytes, so that a batch of long texts needs no more memory than one of short
 texts. Texts are split where the tokenizer always parts words: between a word and the
-white space after it, and in long stretches without any also after Chinese
-punctuation. The counts of the parts add up to that of the whole text, and equal
-words of a batch are encoded once. A tokenizer with other rules, or with special
-tokens that such a cut could hit, gets every text whole.
+white space or punctuation after it, and in long stretches without any also after
+Chinese punctuation. The counts of the parts add up to that of the whole text, and
+short words are encoded once and remembered. A tokenizer with other rules, or with
+special tokens that such a cut could hit, gets every text whole.
 
 Strings of special tokens inside a text count as the library counts them by
 default. No special tokens are added, and nothing is cut off or filled up. Null
@@ -20,7 +20,6 @@ import json
 import os
 import re
 from functools import lru_cache
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,8 +33,9 @@ PART = 1 << 18  # characters of a long text that are split into words at a time
 REMEMBERED = 300_000
 SHORT = 64
 PARTING = re.compile(r"\S(?=[ \n])|[、。，！？；：](?=[一-龥])")
+PLAIN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]++")
 # The tokenizer takes the control characters 28 to 31 for symbols, Python for white space.
-WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+WORD = re.compile(PLAIN.pattern + r"(?=[\s.,;:!?])|[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
 def parts(text: str, size: int = PART) -> list[str]:
@@ -50,6 +50,29 @@ def parts(text: str, size: int = PART) -> list[str]:
     return found + [text[at:]]
 
 
+def encoded(tokenizer, texts: list[str]) -> list[int]:
+    return [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+class WordCounts(dict):
+    """Token counts by word. A missing word is counted, and remembered if it is short."""
+
+    def __init__(self, tokenizer):
+        from tokenizers.pre_tokenizers import ByteLevel
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        spelling = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelled = {i: spelling.pre_tokenize_str(chr(i))[0][0] for i in range(0x250) if PLAIN.fullmatch(f"{chr(i)}a")}
+
+    def __missing__(self, word: str) -> int:
+        if len(word) > SHORT:
+            return encoded(self.tokenizer, [word])[0]
+        if PLAIN.fullmatch(word):  # the tokenizer would hand it to its model in one piece
+            self[word] = len(self.model.tokenize(word.translate(self.spelled)))
+        else:
+            self[word] = encoded(self.tokenizer, [word])[0]
+        return self[word]
+
+
 class Counter:
     """Counts tokens, and remembers the counts of short words."""
 
@@ -64,31 +87,25 @@ class Counter:
         self.divisible = (
             words.get("type") == "ByteLevel" and words.get("use_regex", True) and not words.get("add_prefix_space")
             and not rules.get("normalizer")
-            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"[\s、。，！？；：]", t["content"]) for t in special))
-        self.seen: dict[str, int] = {}
-
-    def encoded(self, texts: list[str]) -> list[int]:
-        return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or PLAIN.fullmatch(t["content"])
+                        or re.search(r"[\s.,;:!?、。，！？；：]", t["content"]) for t in special))
+        self.seen = WordCounts(self.tokenizer)
 
     def __call__(self, texts: list[str | None]) -> list[int]:
         """Number of tokens of each text."""
         if not self.divisible:
-            return self.encoded([t or "" for t in texts])
+            return encoded(self.tokenizer, [t or "" for t in texts])
         if len(texts) == 1 and texts[0]:
-            return [sum(self.words([part])[0] for part in parts(texts[0]))]
+            return [sum(self.words(parts(texts[0])))]
         return self.words(texts)
 
     def words(self, texts: list[str | None]) -> list[int]:
         """The same for texts that may be cut into words all at once."""
-        found = [WORD.findall(t) if t else () for t in texts]
-        new = list(set(chain.from_iterable(found)).difference(self.seen))
-        self.seen.update(zip(new, self.encoded(new)))
-        totals = [sum(map(self.seen.__getitem__, words)) for words in found]
-        if len(self.seen) > REMEMBERED:
-            self.seen.clear()
-        for word in new:
-            if len(word) > SHORT:
-                self.seen.pop(word, None)
+        totals = []
+        for text in texts:
+            totals.append(sum(map(self.seen.__getitem__, WORD.findall(text or ""))))
+            if len(self.seen) > REMEMBERED:
+                self.seen.clear()
         return totals
 
 

@@ -1,3 +1,4 @@
+import json
 import os
 import random
 
@@ -31,7 +32,7 @@ def test_documents_count_as_the_library_counts_them(spark, data_dir):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_parts_add_up_to_the_whole(name):
     draw = random.Random(5)
-    letters = [*"aB '1s.\n\t\r 。，你好\x1c\x1f\x0b\x85  　​é", "<|endoftext|>", "'ll"]
+    letters = [*"aB '1s.,!Øɏɐ\n\t\r 。，你好\x1c\x1f\x0b\x85  　​é", "<|endoftext|>", "'ll"]
     counter, tokenizer = Counter(spec(name)), library(name)
     for _ in range(3000):
         text = "".join(draw.choices(letters, k=draw.randint(0, 16)))
@@ -43,6 +44,22 @@ def test_parts_add_up_to_the_whole(name):
             assert sum(counter.words(cut)) == want
 
 
+def test_a_word_is_counted_once_whatever_follows_it():
+    counter = Counter(spec())
+    text = "so, so so. Größer so! so\n"
+    assert counter([text, None, ""]) == [len(library().encode(text, add_special_tokens=False).ids), 0, 0]
+    assert set(counter.seen) == {"so", " so", " Größer", ",", ".", "!", "\n"}
+
+
+@pytest.mark.parametrize("special", ["end", " end", "a.b", "<end>"])
+def test_special_tokens_are_found_inside_words(special):
+    rules = json.loads(spec())
+    rules["added_tokens"].append({**rules["added_tokens"][0], "id": 50257, "content": special})
+    text = "the bending end a.b <end> ends."
+    want = len(Tokenizer.from_str(json.dumps(rules)).encode(text, add_special_tokens=False).ids)
+    assert Counter(json.dumps(rules))([text, text]) == [want, want]
+
+
 def test_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(token_counts, "PART", 1000)
     long = "Wörter und 123 Zahlen, <|endoftext|> 世界。你好  \n" * 60_000
